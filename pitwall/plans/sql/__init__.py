@@ -15,11 +15,14 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+def shared_views() -> str:
+    """The ``WITH`` clause the statements share."""
+    return (_HERE / "_views.sql").read_text()
+
+
 def oracle_query(name: str) -> str:
     """The complete DuckDB statement of one query."""
-    views = (_HERE / "_views.sql").read_text()
-    body = (_HERE / f"{name}.sql").read_text()
-    return f"{views}\n{body}"
+    return f"{shared_views()}\n{(_HERE / f'{name}.sql').read_text()}"
 
 
 def oracle_queries() -> dict[str, str]:

@@ -77,7 +77,7 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table back, with its columns in the declared order."""
