@@ -13,7 +13,7 @@ from pitwall.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, shuffle_partitions=4, app_name="pitwall-tests")
+    session = local_session(cores=4, shuffle_partitions=2, app_name="pitwall-tests")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pitwall-test-checkpoints-"))
     yield session
