@@ -117,7 +117,7 @@ def scan_sponsors(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_prices(spark: SparkSession, folder: str, ticker: str, start: DateLike, end: DateLike) -> DataFrame:
     """De-duplicated bars of one ticker with ``start <= trading_date < end``."""
-    return prices.scan_prices(_deduped(spark, folder), ticker, start, end)
+    return prices.scan_landed_prices(_inputs(spark, folder).price_bars, ticker, start, end)
 
 
 def dedupe_price_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,12 +55,31 @@ def dedupe_price_bars(bars: DataFrame) -> DataFrame:
     return picked.select(*DEDUPED_COLUMNS)
 
 
+def _day(value: dt.date | str) -> dt.date:
+    return dt.date.fromisoformat(value) if isinstance(value, str) else value
+
+
 def scan_prices(deduped: DataFrame, ticker: str, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Bars of one ticker (exact, case-sensitive) with ``start <= trading_date < end``."""
-    start_d = dt.date.fromisoformat(start) if isinstance(start, str) else start
-    end_d = dt.date.fromisoformat(end) if isinstance(end, str) else end
+    start_d, end_d = _day(start), _day(end)
     return deduped.where(
         (F.col("ticker") == F.lit(ticker))
         & (F.col("trading_date") >= F.lit(start_d))
         & (F.col("trading_date") < F.lit(end_d))
     ).select("ticker", "trading_date", *PRICE_COLUMNS)
+
+
+def scan_landed_prices(bars: DataFrame, ticker: str, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """:func:`scan_prices` over landed bars, de-duplicating only the rows it needs.
+
+    A bar's trading day is within a day of its UTC instant (zone offsets lie
+    within -12 and +14 hours), so landed rows outside
+    ``[start - 1 day, end + 1 day)`` cannot fall in the range.  That bound and
+    the ticker are pushed down to the Parquet scan; every row of a kept
+    (ticker, day) group passes it, so the de-duplication stays exact.
+    """
+    start_d, end_d = _day(start), _day(end)
+    lo = dt.datetime.combine(start_d - dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    hi = dt.datetime.combine(end_d + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    near = bars.where((F.col("ticker") == F.lit(ticker)) & (F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
+    return scan_prices(dedupe_price_bars(near), ticker, start_d, end_d)

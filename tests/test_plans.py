@@ -10,7 +10,8 @@ FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    jvm = df.sparkSession.sparkContext._jvm
+    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def test_mart_plan_is_jvm_only_and_has_no_cross_product(spark, data_dir):
@@ -21,11 +22,12 @@ def test_mart_plan_is_jvm_only_and_has_no_cross_product(spark, data_dir):
 
 def test_filters_and_columns_reach_the_parquet_scan(spark, data_dir):
     df = jobs.scan_prices(spark, str(data_dir / "sf0.001"), "CUYZ", "2020-01-01", "2021-01-01")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(ticker), EqualTo(ticker,CUYZ)]" in plan
-    mart_plan = _plan(jobs.ticker_variation(spark, str(data_dir / "sf0.001")))
-    # the bar scan reads the five columns the mart needs, not the whole table
-    assert "ReadSchema: struct<ticker:string,ts:timestamp,tz:string,close:double,fetched_at:timestamp" in mart_plan
+    plan = _plan(df)
+    pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    assert "EqualTo(ticker,CUYZ)" in pushed and "GreaterThanOrEqual(ts," in pushed and "LessThan(ts," in pushed
+    days_plan = _plan(jobs.trading_date(spark, str(data_dir / "sf0.001")))
+    # trading days need three of the nine bar columns; the scan reads only those
+    assert "ReadSchema: struct<ticker:string,ts:timestamp,tz:string>" in days_plan
 
 
 def test_global_row_number_matches_sorted_order(spark):
