@@ -20,6 +20,8 @@ from pitwall.plans.warehouse import Warehouse
 from pitwall.session import checkpoint_root, new_run_folder
 from pitwall.sources import payloads, prices, sponsors
 from pitwall.sources.tables import Inputs, read_inputs
+from pitwall.streaming.bars import ingest_bar_stream
+from pitwall.streaming.variation import run_variation_stream
 
 DateLike = dt.date | str | None
 
@@ -411,3 +413,47 @@ def materialize_models(
     if not wh.exists("raw_race_results"):
         loads.full_reload(wh, _inputs(spark, folder), as_of)
     return loads.materialize_models(wh)
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def landed_files(folder: str, name: str) -> str:
+    """The landed files of one table in ``folder`` (``<name>.parquet`` and later ``<name>*.parquet`` drops)."""
+    return f"{folder.rstrip('/')}/{name}*.parquet"
+
+
+def streaming_bar_ingest(
+    spark: SparkSession,
+    folder: str,
+    database: str | None = None,
+    checkpoint_location: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Stream the landed bars into the de-duplicated daily bar table and return it."""
+    wh = open_warehouse(spark, database)
+    location = checkpoint_location or new_run_folder(spark, "bar-stream")
+    return ingest_bar_stream(spark, wh, landed_files(folder, "price_bars"), location, files_per_batch)
+
+
+def streaming_variation_update(
+    spark: SparkSession,
+    folder: str,
+    database: str | None = None,
+    checkpoint_location: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Stream landed responses and bars into the live mart and return it."""
+    inp = _inputs(spark, folder)
+    wh = open_warehouse(spark, database)
+    location = checkpoint_location or new_run_folder(spark, "variation-stream")
+    return run_variation_stream(
+        spark,
+        wh,
+        landed_files(folder, "race_payloads"),
+        landed_files(folder, "price_bars"),
+        inp.team_names,
+        inp.sponsor_links,
+        location,
+        files_per_batch,
+    )

@@ -270,8 +270,8 @@ def reload_recent_rounds(
 # ------------------------------------------------------------------ upsert of results responses
 
 
-def upsert_race_results(wh: Warehouse, responses: DataFrame) -> DataFrame:
-    """Merge a batch of landed responses into ``raw_race_results``, a round at a time.
+def merge_results_responses(wh: Warehouse, responses: DataFrame) -> DataFrame:
+    """Merge a batch of landed responses into ``raw_race_results``; return the rounds replaced.
 
     Each valid results response replaces all stored rows of its round with
     its flattened rows, unless the stored round came from a later response
@@ -302,4 +302,14 @@ def upsert_race_results(wh: Warehouse, responses: DataFrame) -> DataFrame:
     )
     wh.merge(RAW_RACE_RESULTS, rows, replaced, keys=ROUND_KEYS)
     wh.merge(RAW_RESULT_SOURCES, sources, sources, keys=ROUND_KEYS)
+    return sources.select(*ROUND_KEYS)
+
+
+def upsert_race_results(wh: Warehouse, responses: DataFrame) -> DataFrame:
+    """Merge a batch of landed responses, a round at a time; return ``raw_race_results``.
+
+    The final table equals the flattened latest valid results whatever the
+    batch split and order (see :func:`merge_results_responses`).
+    """
+    merge_results_responses(wh, responses)
     return wh.read(RAW_RACE_RESULTS, schemas.RAW_RACE_RESULTS)

@@ -34,6 +34,7 @@ STG_RACE_RESULTS = "stg_race_results"
 STG_RACE_RESULTS_REJECTS = "stg_race_results_rejects"
 STG_TICKER_DATA = "stg_ticker_data"
 TICKER_VARIATION = "ticker_variation"
+TICKER_VARIATION_LIVE = "ticker_variation_live"
 MISSING_PRICE_WINDOWS = "missing_price_windows"
 PAYLOAD_QUARANTINE = "payload_quarantine"
 UNKNOWN_CONSTRUCTORS = "unknown_constructor_rows"
@@ -45,6 +46,8 @@ PARTITIONS = {
     RAW_RACE_RESULTS: ["series", "season"],
     RAW_TICKER_DATA: ["race_date"],
     RAW_RESULT_SOURCES: ["series"],
+    TICKER_VARIATION_LIVE: ["series", "season"],
+    "price_bars_daily": ["trading_date"],
 }
 
 
