@@ -52,6 +52,37 @@ def business_days_before(day: Column | str, n: int) -> Column:
     return F.date_sub(anchor, F.lit(n) + F.floor((4 - anchor_w + n) / 5).cast("int") * 2)
 
 
+#: A Monday; business-day counts are taken from it.
+_MONDAY = "1970-01-05"
+
+
+def weekdays_before(day: Column | str) -> Column:
+    """Number of Monday-Friday dates strictly before ``day``, counted from a fixed Monday.
+
+    Only differences of this count are meaningful: ``weekdays_before(b) -
+    weekdays_before(a)`` is the number of Monday-Friday dates in ``[a, b)``.
+    """
+    days = F.datediff(_col(day), F.lit(_MONDAY))
+    return F.floor(days / 7).cast("int") * 5 + F.least(F.pmod(days, F.lit(7)), F.lit(5))
+
+
+def business_day_offset(day: Column | str, event: Column | str) -> Column:
+    """Signed business-day distance of ``day`` from ``event``: -1 is the last weekday
+    before it, +1 the first weekday after it, 0 the event day itself.
+
+    Weekend days (some exchanges trade on them) take the offset of the
+    nearest weekday on their side of the event, never 0.
+    """
+    d, e = _col(day), _col(event)
+    after = weekdays_before(F.date_add(d, 1)) - weekdays_before(F.date_add(e, 1))
+    before = weekdays_before(e) - weekdays_before(d)
+    return (
+        F.when(d > e, F.greatest(after, F.lit(1)))
+        .when(d < e, -F.greatest(before, F.lit(1)))
+        .otherwise(F.lit(0))
+    )
+
+
 def window_start(day: Column | str, days_before: int = DAYS_BEFORE) -> Column:
     """First day of an event's price window (inclusive)."""
     return business_days_before(day, days_before)

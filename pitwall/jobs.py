@@ -150,11 +150,6 @@ def stg_race_results(spark: SparkSession, folder: str) -> DataFrame:
     return models.stg_race_results(_raw_results(spark, folder))
 
 
-def stg_race_results_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Result rows that staging sets aside, with the column whose cast failed."""
-    return models.stg_race_results_rejects(_raw_results(spark, folder))
-
-
 def stg_ticker_data(spark: SparkSession, folder: str) -> DataFrame:
     """Typed and renamed window bars."""
     return _stg_ticker(spark, folder)
@@ -265,6 +260,16 @@ def price_change_pct(spark: SparkSession, folder: str) -> DataFrame:
     return models.price_changes(_window_rows(spark, folder))
 
 
+def event_time_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean sponsor return against the last pre-race close, by business-day offset from the race."""
+    return models.event_time_profile(_window_rows(spark, folder))
+
+
+def stg_race_results_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Result rows that staging sets aside, with the column whose cast failed."""
+    return models.stg_race_results_rejects(_raw_results(spark, folder))
+
+
 def ticker_variation(spark: SparkSession, folder: str) -> DataFrame:
     """The price-change mart."""
     return _mart(spark, folder)

@@ -232,6 +232,29 @@ def missing_price_windows(requests: DataFrame, team_names: DataFrame, deduped: D
     )
 
 
+def missing_from_window_rows(requests: DataFrame, team_names: DataFrame, window_rows: DataFrame) -> DataFrame:
+    """:func:`missing_price_windows` from already computed window-bar rows.
+
+    ``window_rows`` are ``flatten_prices`` rows (race date as a string); a
+    request is missing when no row carries its (ticker, constructor,
+    race date).  A left anti join on the request key, with no second pass
+    over the bars.
+    """
+    covered = window_rows.select("ticker", "constructor", F.to_date("race_date").alias("race_date"))
+    names = team_names.select(F.col("constructor_id").alias("constructor"), "constructor_name")
+    return (
+        requests.join(covered, on=["ticker", "constructor", "race_date"], how="left_anti")
+        .join(names, on="constructor", how="inner")
+        .select(
+            "ticker",
+            F.col("constructor_name").alias("constructor"),
+            dates.iso_date(dates.window_start("race_date")).alias("start_date"),
+            dates.iso_date(dates.window_end("race_date")).alias("end_date"),
+        )
+        .distinct()
+    )
+
+
 def flatten_prices(requests: DataFrame, deduped: DataFrame, currencies: DataFrame) -> DataFrame:
     """Rows of ``raw_ticker_data``: each request's window bars tagged with team, race date and currency."""
     window_rows = event_window_join(requests, deduped)

@@ -97,14 +97,18 @@ def completed_results(raw_results: DataFrame, calendar: DataFrame, as_of: dt.dat
 
 
 def window_bars_for(raw_results: DataFrame, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """Raw window-bar rows and the missing-window report of the given result rows."""
+    """Raw window-bar rows (materialized) and the missing-window report of the given result rows.
+
+    The bars are de-duplicated and range-joined once; the report is an anti
+    join of the requests against the stored window rows.
+    """
     sponsor_rows = sponsors.scan_sponsors(inputs.sponsor_links)
     requests = ingest.sponsor_fanout(
         ingest.race_team_pairs(raw_results), ingest.team_sponsors(inputs.team_names, sponsor_rows)
     )
     deduped = prices.dedupe_price_bars(inputs.price_bars)
-    rows = ingest.flatten_prices(requests, deduped, ingest.currency_lookup(sponsor_rows))
-    missing = ingest.missing_price_windows(requests, inputs.team_names, deduped)
+    rows = materialize(ingest.flatten_prices(requests, deduped, ingest.currency_lookup(sponsor_rows)))
+    missing = ingest.missing_from_window_rows(requests, inputs.team_names, rows)
     return rows, missing
 
 
@@ -154,7 +158,6 @@ def write_replace(wh: Warehouse, inputs: Inputs, raw_results: DataFrame | None =
         raw_results = models.results_from_payloads(inputs.race_payloads)
     results = materialize(raw_results.select(*RAW_RESULT_COLUMNS))
     ticker_rows, missing = window_bars_for(results, inputs)
-    ticker_rows = materialize(ticker_rows)
     missing = materialize(missing)
     wh.replace(RAW_TICKER_DATA, ticker_rows)
     wh.replace(RAW_RACE_RESULTS, results)
@@ -172,7 +175,6 @@ def append_rounds(wh: Warehouse, inputs: Inputs, new_results: DataFrame) -> None
     """
     results = materialize(new_results.select(*RAW_RESULT_COLUMNS))
     ticker_rows, missing = window_bars_for(results, inputs)
-    ticker_rows = materialize(ticker_rows)
     request_keys = ticker_rows.select("constructor", "race_date")
     wh.merge(RAW_TICKER_DATA, ticker_rows, request_keys, keys=["race_date", "constructor"])
     wh.merge(RAW_RACE_RESULTS, results, results.select(*ROUND_KEYS), keys=ROUND_KEYS)

@@ -167,6 +167,34 @@ def _mart(sides: DataFrame) -> DataFrame:
     return both.withColumn("price_change_pct", price_change_pct("before_close", "after_close")).select(*MART_COLUMNS)
 
 
+def event_time_profile(window_rows: DataFrame) -> DataFrame:
+    """Mean sponsor return around the race, by business-day offset.
+
+    For every request with a usable pre-race close (its last close before
+    the race, non-NULL and non-zero), each window bar's return against that
+    close is ``(close / before_close - 1) * 100``.  Returns are pooled over all
+    requests per offset from the race (``-1`` the last weekday before it,
+    ``+1`` the first after it, ``0`` the race day): ``n_bars`` bars,
+    ``n_valued`` with a close, and their mean.  Offsets number at most 17, and
+    the mean is aggregated partially before the shuffle.
+    """
+    keys = [*REQUEST_KEYS, "race_date"]
+    base = _sides(window_rows, keys).where(
+        F.col("before_date").isNotNull() & (F.col("before_close") != 0)
+    ).select(*keys, "before_close")
+    rows = window_rows.join(base, on=keys, how="inner")
+    ret = (F.try_divide(F.col("close"), F.col("before_close")) - 1) * 100
+    return (
+        rows.select(dates.business_day_offset("trading_date", "race_date").alias("offset"), ret.alias("ret"))
+        .groupBy("offset")
+        .agg(
+            F.count(F.lit(1)).alias("n_bars"),
+            F.count("ret").alias("n_valued"),
+            F.avg("ret").alias("avg_return_pct"),
+        )
+    )
+
+
 # ------------------------------------------------------------------ the mart
 
 

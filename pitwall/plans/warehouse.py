@@ -47,7 +47,7 @@ PARTITIONS = {
     RAW_TICKER_DATA: ["race_date"],
     RAW_RESULT_SOURCES: ["series"],
     TICKER_VARIATION_LIVE: ["series", "season"],
-    "price_bars_daily": ["trading_date"],
+    "price_bars_daily": ["trading_month"],
 }
 
 
@@ -92,21 +92,29 @@ class Warehouse:
     def read_or_none(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         return self.read(table, schema) if self.exists(table) else None
 
-    def _writer(self, df: DataFrame, table: str):
-        return df.write.format("parquet")
+    @staticmethod
+    def _clustered(df: DataFrame, table: str) -> DataFrame:
+        """Cluster rows by the table's partition columns before a partitioned write.
+
+        The ``rebalance`` hint gives each table partition to as few writers as
+        possible (few files per partition) while adaptive execution still
+        splits a partition that holds a large share of the rows.
+        """
+        parts = PARTITIONS.get(table, [])
+        return df.hint("rebalance", *parts) if parts else df
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Replace all rows of ``table`` with ``df`` (created when missing)."""
         parts = PARTITIONS.get(table, [])
         if not self.exists(table):
-            writer = self._writer(df, table).mode("overwrite")
+            writer = self._clustered(df, table).write.format("parquet").mode("overwrite")
             if parts:
                 writer = writer.partitionBy(*parts)
             writer.saveAsTable(self.name(table))
             return
         columns = self.spark.table(self.name(table)).columns
         (
-            df.select(*columns)
+            self._clustered(df.select(*columns), table)
             .write.option("partitionOverwriteMode", "static")
             .insertInto(self.name(table), overwrite=True)
         )
@@ -118,7 +126,7 @@ class Warehouse:
             return
         columns = self.spark.table(self.name(table)).columns
         (
-            df.select(*columns)
+            self._clustered(df.select(*columns), table)
             .write.option("partitionOverwriteMode", "dynamic")
             .insertInto(self.name(table), overwrite=True)
         )

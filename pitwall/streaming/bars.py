@@ -11,12 +11,15 @@ restart from the checkpoint neither loses nor doubles a bar, and the final
 table equals ``dedupe_price_bars`` over everything that landed.
 
 No streaming state store is used: the bar table is the state, partitioned by
-trading day so a batch rewrites only the days it carries.
+trading month so a batch rewrites only the months it carries (a month holds
+one bar per ticker and trading day, so its size is bounded by the number of
+tickers, not by how often bars were delivered).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.operators.latest import latest_by_key
@@ -35,21 +38,26 @@ def read_bar_stream(spark: SparkSession, source: str, files_per_batch: int | Non
     return reader.parquet(source)
 
 
+def _with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn("trading_month", F.trunc("trading_date", "month"))
+
+
 def merge_bars(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """Max-merge landed bars into the daily bar table; returns the trading days touched."""
-    fresh = prices.dedupe_price_bars(batch)
-    days = materialize(fresh.select("trading_date").distinct())
+    fresh = materialize(prices.dedupe_price_bars(batch))
+    days = fresh.select("trading_date").distinct()
     if not wh.exists(DAILY_BARS):
-        wh.replace(DAILY_BARS, materialize(fresh))
+        wh.replace(DAILY_BARS, _with_month(fresh))
         return days
-    stored = wh.read(DAILY_BARS, schemas.DEDUPED_BARS).join(days, on="trading_date", how="left_semi")
+    months = _with_month(days).select("trading_month").distinct()
+    stored = wh.read(DAILY_BARS).join(months, on="trading_month", how="left_semi").select(*prices.DEDUPED_COLUMNS)
     merged = latest_by_key(
         stored.unionByName(fresh),
         keys=["ticker", "trading_date"],
         order=BAR_ORDER,
         payload=[*prices.PRICE_COLUMNS, "fetched_at"],
     ).select(*prices.DEDUPED_COLUMNS)
-    wh.overwrite_partitions(DAILY_BARS, materialize(merged))
+    wh.overwrite_partitions(DAILY_BARS, materialize(_with_month(merged)))
     return days
 
 
