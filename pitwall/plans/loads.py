@@ -140,6 +140,41 @@ def materialize_models(wh: Warehouse) -> DataFrame:
     return stored
 
 
+def refresh_models(wh: Warehouse, rounds: DataFrame) -> DataFrame:
+    """Rebuild the staging and mart rows of the given rounds only; return the whole mart.
+
+    ``rounds`` holds integer (series, season, round) keys.  A round's mart
+    rows depend only on its own staged results and on the staged window bars
+    of its race date, so replacing exactly those partitions gives the same
+    tables as a full rebuild while an incremental load touches data in
+    proportion to what it loaded, not to the history.  Duplicate keys can
+    only arise within a team's season, so the grain check reads the
+    refreshed seasons only.
+    """
+    rounds = materialize(rounds.select(*ROUND_KEYS).distinct())
+    raw_results = wh.read(RAW_RACE_RESULTS, schemas.RAW_RACE_RESULTS)
+    round_rows = results_of_rounds(raw_results, rounds)
+    stg_results = models.stg_race_results(round_rows)
+    wh.merge(STG_RACE_RESULTS, stg_results, rounds, keys=ROUND_KEYS)
+    race_dates = materialize(
+        round_rows.select(dates.parse_iso_date("date").alias("race_date")).where(F.col("race_date").isNotNull()).distinct()
+    )
+    raw_ticker = wh.read(RAW_TICKER_DATA, schemas.RAW_TICKER_DATA)
+    day_rows = raw_ticker.join(race_dates.select(dates.iso_date("race_date").alias("race_date")), on="race_date", how="left_semi")
+    wh.merge(STG_TICKER_DATA, models.stg_ticker_data(day_rows), race_dates, keys=["race_date"])
+    stg_round = wh.read(STG_RACE_RESULTS, schemas.STG_RACE_RESULTS).join(rounds, on=ROUND_KEYS, how="left_semi")
+    stg_days = wh.read(STG_TICKER_DATA, schemas.STG_TICKER_DATA).join(race_dates, on="race_date", how="left_semi")
+    mart = models.ticker_variation_from_staging(stg_round, stg_days)
+    wh.merge(TICKER_VARIATION, mart, rounds, keys=ROUND_KEYS)
+    wh.replace(STG_RACE_RESULTS_REJECTS, models.stg_race_results_rejects(raw_results))
+    stored = wh.read(TICKER_VARIATION, schemas.TICKER_VARIATION)
+    seasons = rounds.select("series", "season").distinct()
+    if not is_empty(quality.duplicate_grain_check(stored.join(seasons, on=["series", "season"], how="left_semi"))):
+        raise GrainError("ticker_variation holds duplicate (constructor, season, race_name, ticker) keys")
+    wh.register_views([STG_RACE_RESULTS, STG_TICKER_DATA, TICKER_VARIATION])
+    return stored
+
+
 def _empty_mart(wh: Warehouse) -> DataFrame:
     return wh.spark.createDataFrame([], schemas.TICKER_VARIATION)
 
@@ -211,9 +246,15 @@ def _load_rounds(wh: Warehouse, inputs: Inputs, rounds: DataFrame) -> DataFrame:
         if not wh.exists(RAW_RACE_RESULTS):
             return _empty_mart(wh)
         return materialize_models(wh)
+    models_existed = wh.exists(TICKER_VARIATION)
     append_rounds(wh, inputs, new_results)
     _write_quarantine(wh, inputs, wh.read(RAW_RACE_RESULTS, schemas.RAW_RACE_RESULTS))
-    return materialize_models(wh)
+    if not models_existed:
+        return materialize_models(wh)
+    loaded = new_results.select(
+        "series", dates.parse_int("season").alias("season"), dates.parse_int("round").alias("round")
+    ).where(F.col("season").isNotNull() & F.col("round").isNotNull())
+    return refresh_models(wh, loaded)
 
 
 def incremental_load(wh: Warehouse, inputs: Inputs, as_of: dt.date | str | None = None) -> DataFrame:

@@ -45,6 +45,9 @@ UNKNOWN_CONSTRUCTORS = "unknown_constructor_rows"
 PARTITIONS = {
     RAW_RACE_RESULTS: ["series", "season"],
     RAW_TICKER_DATA: ["race_date"],
+    STG_RACE_RESULTS: ["series", "season"],
+    STG_TICKER_DATA: ["race_date"],
+    TICKER_VARIATION: ["series", "season"],
     RAW_RESULT_SOURCES: ["series"],
     TICKER_VARIATION_LIVE: ["series", "season"],
     "price_bars_daily": ["trading_month"],
