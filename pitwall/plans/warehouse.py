@@ -5,7 +5,7 @@ paths, and leaves replacing their files to Spark's ``INSERT OVERWRITE``.
 
 Writes are made restartable:
 
-* New content is materialized with ``DataFrame.checkpoint()`` (in the
+* New content is materialized as Parquet (in a new folder below the
   session's shared checkpoint folder) before any table is touched, so a
   failed read of the inputs leaves the old tables in place, and no plan
   overwrites a table it is still reading.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall import schemas
-from pitwall.session import checkpoint_root
+from pitwall.session import new_run_folder
 
 RAW_RACE_RESULTS = "raw_race_results"
 RAW_TICKER_DATA = "raw_ticker_data"
@@ -55,9 +55,17 @@ PARTITIONS = {
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and cut its lineage, using the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once and cut its lineage: store it as Parquet below the shared checkpoint folder.
+
+    The stored copy is columnar, so later steps read only the columns they
+    select and push their filters into the scan, and the plan is computed in
+    a single job.  Each call writes to a new folder, so a retried step never
+    reads a half-written copy of an earlier one.
+    """
+    spark = df.sparkSession
+    folder = new_run_folder(spark, "stage")
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def is_empty(df: DataFrame) -> bool:
