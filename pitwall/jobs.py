@@ -265,6 +265,11 @@ def event_time_profile(spark: SparkSession, folder: str) -> DataFrame:
     return models.event_time_profile(_window_rows(spark, folder))
 
 
+def abnormal_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sponsor's price change across the race net of its currency's other listed tickers."""
+    return models.abnormal_returns(_inputs(spark, folder))
+
+
 def stg_race_results_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Result rows that staging sets aside, with the column whose cast failed."""
     return models.stg_race_results_rejects(_raw_results(spark, folder))

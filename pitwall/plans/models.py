@@ -23,7 +23,7 @@ from pitwall.functions.expressions import price_change_pct
 from pitwall.operators.asof import AFTER, BEFORE, asof_sides, rank_side, split_sides
 from pitwall.operators.window_join import window_join
 from pitwall.plans import ingest
-from pitwall.sources import payloads, prices
+from pitwall.sources import payloads, prices, sponsors
 from pitwall.sources.tables import Inputs
 
 MART_COLUMNS = schemas.column_names(schemas.TICKER_VARIATION)
@@ -213,13 +213,20 @@ def ticker_variation_from_results(
     finish, so after the window join a single aggregate per request yields
     both as-of sides and the mart row.
     """
+    return _mart(request_sides(raw_results, team_names, sponsor_links, deduped_bars))
+
+
+def request_sides(
+    raw_results: DataFrame, team_names: DataFrame, sponsor_links: DataFrame, deduped_bars: DataFrame
+) -> DataFrame:
+    """Per price request: race name, best finish and both as-of sides (dates and closes)."""
     best = best_position(stg_race_results(raw_results))
     sponsors = ingest.team_sponsors(team_names, sponsor_links).select("constructor", "ticker")
     requests = best.join(sponsors, on="constructor", how="inner")
     bars = deduped_bars.select("ticker", "trading_date", "close")
     rows = window_join(requests, bars, key="ticker", event_date="race_date", bar_date="trading_date")
     keys = [*REQUEST_KEYS, "race_name", "race_date", "best_position"]
-    return _mart(_sides(rows, keys))
+    return _sides(rows, keys)
 
 
 def ticker_variation(inputs: Inputs) -> DataFrame:
@@ -244,3 +251,89 @@ def ticker_variation_from_staging(stg_results: DataFrame, stg_ticker: DataFrame)
     sides = _sides(bars, ["ticker", "constructor", "race_date"])
     best = best_position(stg_results)
     return _mart(sides.join(best, on=["constructor", "race_date"], how="inner"))
+
+
+# ------------------------------------------------------------------ market-adjusted change
+
+ABNORMAL_COLUMNS = [
+    "series",
+    "season",
+    "constructor",
+    "round",
+    "race_name",
+    "race_date",
+    "ticker",
+    "currency",
+    "before_date",
+    "after_date",
+    "price_change_pct",
+    "n_peers",
+    "benchmark_change_pct",
+    "abnormal_change_pct",
+]
+_SPAN = ["currency", "before_date", "after_date"]
+
+
+def market_adjusted_changes(sides: DataFrame, deduped_bars: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Each mart row's change net of the same-currency market over the same two trading days.
+
+    The benchmark of a row is the equal-weighted mean change, from its
+    ``before_date`` close to its ``after_date`` close, of every *other* listed
+    ticker quoted in its currency that has a usable close (non-NULL, and
+    non-zero at the start) on both days.  ``n_peers`` counts those tickers;
+    with none, the benchmark and the abnormal change are NULL and the row is
+    kept.  Rows are the mart's rows, one per request with both sides.
+
+    No ticker is paired with its peers: the changes of all tickers are summed
+    and counted once per (currency, before_date, after_date) span, with a
+    partial aggregate before the shuffle, and each row subtracts its own
+    change (from its own two closes) from its span's totals.  The spans number at most the requests,
+    and the bar join is an equi-join on (currency, trading day), so a
+    currency that holds most tickers is still spread over its days.
+    """
+    rows = sides.where(F.col("before_date").isNotNull() & F.col("after_date").isNotNull())
+    rows = rows.withColumn("price_change_pct", price_change_pct("before_close", "after_close"))
+    rows = rows.join(currencies.select("ticker", "currency"), on="ticker", how="left")
+    spans = rows.where(F.col("currency").isNotNull()).select(*_SPAN).distinct()
+    closes = deduped_bars.select("ticker", "trading_date", "close").join(
+        currencies.where(F.col("currency").isNotNull()).select("ticker", "currency"), on="ticker", how="inner"
+    )
+    start = closes.select(
+        "currency", "ticker", F.col("trading_date").alias("before_date"), F.col("close").alias("_c0")
+    ).join(spans, on=["currency", "before_date"], how="inner")
+    end = closes.select(
+        "currency", "ticker", F.col("trading_date").alias("after_date"), F.col("close").alias("_c1")
+    )
+    change = F.try_divide(F.col("_c1") - F.col("_c0"), F.col("_c0"))
+    changes = (
+        start.join(end, on=["currency", "ticker", "after_date"], how="inner")
+        .select(*_SPAN, "ticker", change.alias("_ret"))
+        .where(F.col("_ret").isNotNull())
+    )
+    totals = changes.groupBy(*_SPAN).agg(F.sum("_ret").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    # A row's own closes are its ticker's closes on the span's two days, so
+    # its own term in the totals (counted only with a known currency) is the
+    # same expression over them.
+    own = F.when(
+        F.col("currency").isNotNull(),
+        F.try_divide(F.col("after_close") - F.col("before_close"), F.col("before_close")),
+    )
+    joined = rows.join(totals, on=_SPAN, how="left").withColumn("_own", own)
+    n_peers = F.coalesce(F.col("_n"), F.lit(0)) - F.when(F.col("_own").isNotNull(), 1).otherwise(0)
+    peer_sum = F.col("_sum") - F.coalesce(F.col("_own"), F.lit(0.0))
+    benchmark = F.when(F.col("n_peers") > 0, peer_sum / F.col("n_peers") * 100)
+    return (
+        joined.withColumn("n_peers", n_peers.cast("long"))
+        .withColumn("benchmark_change_pct", benchmark)
+        .withColumn("abnormal_change_pct", F.col("price_change_pct") - F.col("benchmark_change_pct"))
+        .select(*ABNORMAL_COLUMNS)
+    )
+
+
+def abnormal_returns(inputs: Inputs) -> DataFrame:
+    """:func:`market_adjusted_changes` of every round with results."""
+    deduped = prices.dedupe_price_bars(inputs.price_bars)
+    sides = request_sides(
+        results_from_payloads(inputs.race_payloads), inputs.team_names, inputs.sponsor_links, deduped
+    )
+    return market_adjusted_changes(sides, deduped, ingest.currency_lookup(sponsors.scan_sponsors(inputs.sponsor_links)))
