@@ -23,6 +23,7 @@ from pitwall.functions.expressions import price_change_pct
 from pitwall.operators.asof import AFTER, BEFORE, asof_sides, rank_side, split_sides
 from pitwall.operators.window_join import window_join
 from pitwall.plans import ingest
+from pitwall.plans.warehouse import materialize
 from pitwall.sources import payloads, prices, sponsors
 from pitwall.sources.tables import Inputs
 
@@ -287,13 +288,17 @@ def market_adjusted_changes(sides: DataFrame, deduped_bars: DataFrame, currencie
     No ticker is paired with its peers: the changes of all tickers are summed
     and counted once per (currency, before_date, after_date) span, with a
     partial aggregate before the shuffle, and each row subtracts its own
-    change (from its own two closes) from its span's totals.  The spans number at most the requests,
+    change (from its own two closes) from its span's totals.  The mart rows
+    are stored once (Parquet below the shared checkpoint folder) because two
+    branches read them.  The spans number at most the requests,
     and the bar join is an equi-join on (currency, trading day), so a
     currency that holds most tickers is still spread over its days.
     """
     rows = sides.where(F.col("before_date").isNotNull() & F.col("after_date").isNotNull())
     rows = rows.withColumn("price_change_pct", price_change_pct("before_close", "after_close"))
-    rows = rows.join(currencies.select("ticker", "currency"), on="ticker", how="left")
+    # Both the spans and the final join read the rows; a stored copy keeps
+    # the window join and as-of aggregate behind them from running twice.
+    rows = materialize(rows.join(currencies.select("ticker", "currency"), on="ticker", how="left"))
     spans = rows.where(F.col("currency").isNotNull()).select(*_SPAN).distinct()
     closes = deduped_bars.select("ticker", "trading_date", "close").join(
         currencies.where(F.col("currency").isNotNull()).select("ticker", "currency"), on="ticker", how="inner"
