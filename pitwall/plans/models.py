@@ -14,7 +14,7 @@ best finish.  It is built in two equivalent ways:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall import schemas
@@ -178,12 +178,19 @@ def event_time_profile(window_rows: DataFrame) -> DataFrame:
     ``+1`` the first after it, ``0`` the race day): ``n_bars`` bars,
     ``n_valued`` with a close, and their mean.  Offsets number at most 17, and
     the mean is aggregated partially before the shuffle.
+
+    The pre-race close reaches each bar through a window over its request
+    (at most 17 bars, so no partition grows with the data) rather than a
+    join back to a per-request aggregate, which would run the window join
+    twice.
     """
-    keys = [*REQUEST_KEYS, "race_date"]
-    base = _sides(window_rows, keys).where(
-        F.col("before_date").isNotNull() & (F.col("before_close") != 0)
-    ).select(*keys, "before_close")
-    rows = window_rows.join(base, on=keys, how="inner")
+    request = Window.partitionBy(*REQUEST_KEYS, "race_date")
+    before_day = F.when(F.col("trading_date") < F.col("race_date"), F.col("trading_date"))
+    rows = (
+        window_rows.withColumn("before_date", F.max(before_day).over(request))
+        .withColumn("before_close", F.max_by(F.col("close"), before_day).over(request))
+        .where(F.col("before_date").isNotNull() & (F.col("before_close") != 0))
+    )
     ret = (F.try_divide(F.col("close"), F.col("before_close")) - 1) * 100
     return (
         rows.select(dates.business_day_offset("trading_date", "race_date").alias("offset"), ret.alias("ret"))
