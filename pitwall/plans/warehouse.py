@@ -65,7 +65,7 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = new_run_folder(spark, "stage")
     df.write.parquet(folder)
-    return spark.read.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def is_empty(df: DataFrame) -> bool:
