@@ -36,7 +36,8 @@ COMMON_SHARE = 0.2
 #: Rows of the TF-IDF matrix that terms are hashed to, and latent coordinates.
 ROWS, RANK = 4096, 48
 PASSAGE, WINDOW = 32, 16
-#: Every so manieth term of an item starts a window.
+#: Windows of documents start at every so manieth term, and windows of items at as many terms in a row,
+#: so that one pair of them starts at the same word.
 STRIDE = 3
 LEAST_COSINE = 0.6
 COPIED, PARAPHRASED = 0.8, 0.5
@@ -91,9 +92,10 @@ class Items:
     terms: list[np.ndarray]
     answers: list[np.ndarray]
     vocabulary: dict[str, int]
-    #: Windows: item, first term in it; and the terms of all windows one after the other with their starts.
+    #: Of each window: its item, the first of the item's terms in it and the number of terms.
     window_item: list[int] = field(default_factory=list)
     window_first: list[int] = field(default_factory=list)
+    window_size: list[int] = field(default_factory=list)
 
     @classmethod
     def read(cls, rows: list[tuple[object, str, str | None]]) -> Items:
@@ -106,27 +108,27 @@ class Items:
         answers = [words.places(answer)[1] if answer else terms[-ANSWER_TERMS:] for (_, _, answer), (_, terms) in zip(rows, found)]
         items = cls([r[0] for r in rows], [f[0] for f in found], [f[1] for f in found], answers, vocabulary)
         for i, places in enumerate(items.places):
-            last = max(0, (places[-1] if len(places) else 0) - WINDOW // 2)
-            for first in range(0, len(places), STRIDE):
-                if first == 0 or places[first] <= last:
-                    items.window_item.append(i)
-                    items.window_first.append(first)
+            counts = np.searchsorted(places, places + WINDOW) - np.arange(len(places))
+            # The part with the most terms, and the best of what lies outside it.
+            for _ in range(2):
+                if counts.max(initial=0) > 0:
+                    best = int(np.argmax(counts))
+                    for first in range(max(0, min(best, len(places) - STRIDE)), min(best + STRIDE, len(places))):
+                        size = int(np.searchsorted(places, places[first] + WINDOW)) - first
+                        items.window_item.append(i)
+                        items.window_first.append(first)
+                        items.window_size.append(size)
+                    counts = np.where(np.abs(places - places[best]) < WINDOW, 0, counts)
+                    counts = np.where(places > places[-1] - WINDOW // 2, 0, counts)
         return items
 
     def windows(self, weighted: np.ndarray) -> np.ndarray:
         """The latent coordinates of the items' windows, scaled to length one."""
         out = np.zeros((len(self.window_item), weighted.shape[1]), np.float32)
-        for w, (i, first) in enumerate(zip(self.window_item, self.window_first)):
-            places = self.places[i]
-            end = np.searchsorted(places, places[first] + WINDOW)
-            out[w] = weighted[self.terms[i][first:end]].sum(axis=0)
+        for w, (i, first, size) in enumerate(zip(self.window_item, self.window_first, self.window_size)):
+            out[w] = weighted[self.terms[i][first : first + size]].sum(axis=0)
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
 
-    def fewest(self) -> int:
-        """Half the terms of the sparsest window: a window of a document with fewer holds no item."""
-        counts = [np.searchsorted(self.places[i], self.places[i][f] + WINDOW) - f for i, f in zip(self.window_item, self.window_first)]
-        return max(2, min(counts, default=2) // 2)
-
 
 def _stored_places(docs: DataFrame, vocabulary: dict[str, int], id_col: str, text_col: str) -> DataFrame:
     """(id, text_key, places, terms) of each document with a term, as binary 32-bit numbers."""
@@ -221,13 +223,16 @@ def latent_terms(stored: DataFrame, weights: np.ndarray) -> np.ndarray:
 
 
 def _search(stored: DataFrame, items: Items, latent: np.ndarray) -> DataFrame:
-    shared = stored.sparkSession.sparkContext.broadcast((items, latent, items.windows(latent), items.fewest()))
+    shared = stored.sparkSession.sparkContext.broadcast((items, latent, items.windows(latent)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, latent, wanted, fewest = shared.value
+        items, latent, wanted = shared.value
+        sizes = np.array(items.window_size)
         for part, places, terms, document in _joined(batches, 200):
             ends = np.searchsorted(places, places + WINDOW)
-            first = np.flatnonzero(ends - np.arange(len(places)) >= fewest)
+            held = ends - np.arange(len(places))
+            # With fewer than half an item window's terms, a window can't hold enough of the item.
+            first = np.flatnonzero((2 * held >= sizes.min()) & (np.arange(len(places)) % STRIDE == 0))
             running = np.concatenate([np.zeros((1, latent.shape[1])), np.cumsum(latent[terms], axis=0, dtype=np.float64)])
             found: dict[tuple[int, int], tuple[float, int, int]] = {}
             tried = set()
@@ -235,7 +240,10 @@ def _search(stored: DataFrame, items: Items, latent: np.ndarray) -> DataFrame:
                 some = first[at : at + 2048]
                 windows = (running[ends[some]] - running[some]).astype(np.float32)
                 windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-12)
-                for w, v in zip(*np.nonzero(windows @ wanted.T >= LEAST_COSINE)):
+                cosines = windows @ wanted.T
+                some = some[close := cosines.max(axis=1) >= LEAST_COSINE]
+                near = (cosines[close] >= LEAST_COSINE) & (2 * held[some, None] >= sizes)
+                for w, v in zip(*np.nonzero(near)):
                     i, begin = items.window_item[v], items.window_first[v]
                     own = items.places[i]
                     start = places[some[w]] - own[begin]
