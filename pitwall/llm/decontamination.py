@@ -35,11 +35,11 @@ BLOCK = 5000
 COMMON_SHARE = 0.2
 #: Rows of the TF-IDF matrix that terms are hashed to, and latent coordinates.
 ROWS, RANK = 4096, 48
-PASSAGE, WINDOW = 32, 16
+PASSAGE, WINDOW = 32, 12
 #: Windows of documents start at every so manieth term, and windows of items at as many terms in a row,
 #: so that one pair of them starts at the same word.
 STRIDE = 3
-LEAST_COSINE = 0.6
+LEAST_COSINE = 0.8
 COPIED, PARAPHRASED = 0.8, 0.5
 #: Without an answer column, an item's last terms are its answer.
 ANSWER_TERMS = 5
@@ -107,19 +107,21 @@ class Items:
         found = [words.places(text or "") for _, text, _ in rows]
         answers = [words.places(answer)[1] if answer else terms[-ANSWER_TERMS:] for (_, _, answer), (_, terms) in zip(rows, found)]
         items = cls([r[0] for r in rows], [f[0] for f in found], [f[1] for f in found], answers, vocabulary)
-        for i, places in enumerate(items.places):
-            counts = np.searchsorted(places, places + WINDOW) - np.arange(len(places))
+        for i, (places, words) in enumerate(zip(items.places, split)):
+            ends = np.searchsorted(places, places + WINDOW)
+            # Windows that reach beyond the item would be compared with what follows it in a document.
+            inside = np.flatnonzero(places <= max(len(words) - WINDOW, places[min(STRIDE, len(places)) - 1] if len(places) else 0))
+            counts = (ends - np.arange(len(places)))[inside]
             # The part with the most terms, and the best of what lies outside it.
             for _ in range(2):
                 if counts.max(initial=0) > 0:
                     best = int(np.argmax(counts))
-                    for first in range(max(0, min(best, len(places) - STRIDE)), min(best + STRIDE, len(places))):
-                        size = int(np.searchsorted(places, places[first] + WINDOW)) - first
+                    begin = max(0, min(best, len(inside) - STRIDE))
+                    for first in range(begin, min(begin + STRIDE, len(inside))):
                         items.window_item.append(i)
                         items.window_first.append(first)
-                        items.window_size.append(size)
-                    counts = np.where(np.abs(places - places[best]) < WINDOW, 0, counts)
-                    counts = np.where(places > places[-1] - WINDOW // 2, 0, counts)
+                        items.window_size.append(int(ends[first]) - first)
+                    counts = np.where(np.abs(places[inside] - places[best]) < WINDOW, 0, counts)
         return items
 
     def windows(self, weighted: np.ndarray) -> np.ndarray:
