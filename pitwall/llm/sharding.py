@@ -20,32 +20,37 @@ from pitwall.llm.rows import number_rows
 BITS = 5
 
 
-def hilbert_index(df: DataFrame, cells: Sequence[str], name: str, bits: int = BITS) -> DataFrame:
-    """``df`` with the place ``name`` of its ``cells`` (ints below 2**bits) on the Hilbert curve.
+def hilbert_index(cells: Sequence[Column], bits: int = BITS) -> Column:
+    """The place of a row's ``cells`` (below 2**bits) on the Hilbert curve.
 
     Undoes the curve's turns from the largest cells to the smallest, then reads
     the coordinates' bits in Gray code order.
     """
-    x = [f"__x{i}" for i in range(len(cells))]
-    df = df.withColumns({a: F.col(c).cast("long") for a, c in zip(x, cells)})
-    for bit in range(bits - 1, 0, -1):
-        low = F.lit((1 << bit) - 1).cast("long")
-        for a in x:
-            upper = F.getbit(F.col(a), F.lit(bit)) == 1
-            swap = F.col(x[0]).bitwiseXOR(F.col(a)).bitwiseAND(low)
-            first = F.when(upper, F.col(x[0]).bitwiseXOR(low)).otherwise(F.col(x[0]).bitwiseXOR(swap))
-            df = df.withColumns({x[0]: first} | ({a: F.when(upper, F.col(a)).otherwise(F.col(a).bitwiseXOR(swap))} if a != x[0] else {}))
-    for a, b in zip(x, x[1:]):
-        df = df.withColumn(b, F.col(b).bitwiseXOR(F.col(a)))
-    turns = F.lit(0).cast("long")
-    for bit in range(bits - 1, 0, -1):
-        turns = turns.bitwiseXOR(F.getbit(F.col(x[-1]), F.lit(bit)).cast("long") * ((1 << bit) - 1))
-    df = df.withColumn("__turns", turns)
-    place = F.lit(0).cast("long")
-    for bit in range(bits - 1, -1, -1):
-        for a in x:
-            place = place * 2 + F.getbit(F.col(a).bitwiseXOR(F.col("__turns")), F.lit(bit)).cast("long")
-    return df.withColumn(name, place).drop("__turns", *x)
+
+    def turn_back(x: Column, step: Column) -> Column:
+        low = step["low"]
+        own = F.element_at(x, step["axis"] + 1)
+        upper = own.bitwiseAND(low + 1) != 0
+        swap = x[0].bitwiseXOR(own).bitwiseAND(low)
+        change = lambda i: F.when(upper & (i == 0), low).when(~upper & ((i == 0) | (i == step["axis"])), swap).otherwise(0)
+        return F.transform(x, lambda v, i: v.bitwiseXOR(change(i)))
+
+    def place(x: Column) -> Column:
+        gray = [x[0]]
+        for i in range(1, len(cells)):
+            gray.append(gray[-1].bitwiseXOR(x[i]))
+        turns = F.lit(0).cast("long")
+        for bit in range(bits - 1, 0, -1):
+            turns = turns.bitwiseXOR(F.getbit(gray[-1], F.lit(bit)).cast("long") * ((1 << bit) - 1))
+        at = F.lit(0).cast("long")
+        for bit in range(bits - 1, -1, -1):
+            for g in gray:
+                at = at * 2 + F.getbit(g.bitwiseXOR(turns), F.lit(bit)).cast("long")
+        return at
+
+    steps = [(axis, (1 << bit) - 1) for bit in range(bits - 1, 0, -1) for axis in range(len(cells))]
+    each = F.array(*[F.struct(F.lit(a).alias("axis"), F.lit(low).cast("long").alias("low")) for a, low in steps])
+    return F.aggregate(each, F.array(*[c.cast("long") for c in cells]), turn_back, place)
 
 
 def _ordered_number(column: Column, prefix: int) -> Column:
@@ -94,8 +99,8 @@ def shard(
         *[F.col(c).alias(f"__m{i}") for i, c in enumerate(columns)],
     )
     named = [*[f"__m{i}" for i in range(len(columns))], "__size"]
-    placed = hilbert_index(cells(rows, named), [f"__cell{i}" for i in range(len(named))], "curve")
-    placed = placed.select("__id", "__size", "__crc", "curve")
+    curve = hilbert_index([F.col(f"__cell{i}") for i in range(len(named))])
+    placed = cells(rows, named).select("__id", "__size", "__crc", curve.alias("curve"))
     total = placed.count()
     ranked = number_rows(placed, [F.col("curve"), F.col("__size"), F.col("__crc"), F.col("__id")], "__rank")
     own = F.expr(f"(__rank * {shards}) div {max(total, 1)}")

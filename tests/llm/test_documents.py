@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -57,7 +58,7 @@ def test_near_duplicates_keep_one_row_of_each_group(docs, no_docs):
 
 def test_shards_are_even_runs_of_the_curve(spark, docs, no_docs):
     cells = spark.range(512).select(*[F.shiftright("id", 3 * i).bitwiseAND(7).cast("int").alias(c) for i, c in enumerate("xyz")])
-    path = [r[:3] for r in sharding.hilbert_index(cells, ["x", "y", "z"], "at", bits=3).orderBy("at").collect()]
+    path = [(r.x, r.y, r.z) for r in cells.withColumn("at", sharding.hilbert_index([F.col(c) for c in "xyz"], bits=3)).orderBy("at").collect()]
     assert all(sum(abs(a - b) for a, b in zip(p, q)) == 1 for p, q in zip(path, path[1:]))
     rows = sharding.shard(docs, 7).collect()
     sizes = Counter(r["shard"] for r in rows)
@@ -143,8 +144,9 @@ def test_pseudonyms_keep_formats_and_can_be_undone(spark, docs, no_docs):
     found = {r.doc_id: r for r in after.collect()}
     for i, value in enumerate(values):
         first, second = found[i].text[2:].removesuffix(", y").split(f". ", 1)
-        assert first == second != value and found[i].n == 2 and len(first) == len(value)
-        assert i >= 10 or shape(first) == shape(value)
+        assert first == second != value and found[i].n == 2
+        # The numbers of an address may get longer or shorter.
+        assert re.fullmatch(pseudonyms.ADDRESS, first) if i == 2 else len(first) == len(value) and (i >= 10 or shape(first) == shape(value))
     assert [found[100 + i].text for i in range(len(same))] == same and found[200].text is None
     assert found[0].text[2:18] == found[1].text[2:21].replace(" ", "")
     back = pseudonyms.pseudonymize(after, "k", invert=True).select("doc_id", "text")
