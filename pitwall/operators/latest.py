@@ -2,7 +2,7 @@
 
 ``max(struct(order..., payload...))`` orders structs field by field with NULL
 lowest, so the greatest ordering tuple wins and later fields break ties.  It
-plans as a hash aggregate with a map-side partial step: a key that holds a
+plans as a sort aggregate with a map-side partial step: a key that holds a
 large share of the rows (a ticker re-fetched many times, a resource retried
 over and over) is reduced inside each input partition before the shuffle,
 so no task ever receives a whole hot group.
@@ -31,7 +31,5 @@ def latest_by_key(
     ``keys`` followed by the distinct ``order`` and ``payload`` columns.
     """
     carried = list(dict.fromkeys([*order, *payload]))
-    fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
-    fields += [F.col(c).alias(c) for c in carried]
-    picked = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias(_PICK))
+    picked = df.groupBy(*keys).agg(F.max(F.struct(*carried)).alias(_PICK))
     return picked.select(*keys, *[F.col(f"{_PICK}.{c}").alias(c) for c in carried])

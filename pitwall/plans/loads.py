@@ -31,6 +31,7 @@ from pitwall.plans.warehouse import (
     RAW_RACE_RESULTS,
     RAW_RESULT_SOURCES,
     RAW_TICKER_DATA,
+    ROUNDS_IN_PROGRESS,
     STG_RACE_RESULTS,
     STG_RACE_RESULTS_REJECTS,
     STG_TICKER_DATA,
@@ -38,6 +39,7 @@ from pitwall.plans.warehouse import (
     UNKNOWN_CONSTRUCTORS,
     Warehouse,
     is_empty,
+    matching,
     materialize,
 )
 from pitwall.sources import payloads, prices, sponsors
@@ -117,11 +119,17 @@ def _write_quarantine(wh: Warehouse, inputs: Inputs, raw_results: DataFrame) ->
     wh.replace(UNKNOWN_CONSTRUCTORS, quality.unknown_constructor_check(raw_results, inputs.team_names))
 
 
+def _check_grain(mart: DataFrame) -> None:
+    """Raise :class:`GrainError` when mart rows that are about to be stored share a key."""
+    if not is_empty(quality.duplicate_grain_check(mart)):
+        raise GrainError("ticker_variation holds duplicate (constructor, season, race_name, ticker) keys")
+
+
 def materialize_models(wh: Warehouse) -> DataFrame:
     """Build staging, then the mart from staging only; store all three and read the mart back.
 
-    The mart is checked for duplicate keys before it is returned; a duplicate
-    raises :class:`GrainError`.  The three tables are registered as
+    The mart is checked for duplicate keys before it is stored; a duplicate
+    raises :class:`GrainError` and leaves the earlier mart.  The three tables are registered as
     temporary views under their own names.
     """
     raw_results = wh.read(RAW_RACE_RESULTS, schemas.RAW_RACE_RESULTS)
@@ -132,18 +140,19 @@ def materialize_models(wh: Warehouse) -> DataFrame:
     mart = models.ticker_variation_from_staging(
         wh.read(STG_RACE_RESULTS, schemas.STG_RACE_RESULTS), wh.read(STG_TICKER_DATA, schemas.STG_TICKER_DATA)
     )
+    mart = materialize(mart)
+    _check_grain(mart)
     wh.replace(TICKER_VARIATION, mart)
     stored = wh.read(TICKER_VARIATION, schemas.TICKER_VARIATION)
-    if not is_empty(quality.duplicate_grain_check(stored)):
-        raise GrainError("ticker_variation holds duplicate (constructor, season, race_name, ticker) keys")
     wh.register_views([STG_RACE_RESULTS, STG_TICKER_DATA, TICKER_VARIATION])
     return stored
 
 
-def refresh_models(wh: Warehouse, rounds: DataFrame) -> DataFrame:
+def refresh_models(wh: Warehouse, rounds: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Rebuild the staging and mart rows of the given rounds only; return the whole mart.
 
-    ``rounds`` holds integer (series, season, round) keys.  A round's mart
+    ``rounds`` holds integer (series, season, round) keys, ``days`` further race
+    dates whose staged bars changed (those a race was moved from).  A round's mart
     rows depend only on its own staged results and on the staged window bars
     of its race date, so replacing exactly those partitions gives the same
     tables as a full rebuild while an incremental load touches data in
@@ -159,18 +168,19 @@ def refresh_models(wh: Warehouse, rounds: DataFrame) -> DataFrame:
     race_dates = materialize(
         round_rows.select(dates.parse_iso_date("date").alias("race_date")).where(F.col("race_date").isNotNull()).distinct()
     )
+    if days is not None:
+        race_dates = materialize(race_dates.unionByName(days.select("race_date")).distinct())
     raw_ticker = wh.read(RAW_TICKER_DATA, schemas.RAW_TICKER_DATA)
     day_rows = raw_ticker.join(race_dates.select(dates.iso_date("race_date").alias("race_date")), on="race_date", how="left_semi")
     wh.merge(STG_TICKER_DATA, models.stg_ticker_data(day_rows), race_dates, keys=["race_date"])
     stg_round = wh.read(STG_RACE_RESULTS, schemas.STG_RACE_RESULTS).join(rounds, on=ROUND_KEYS, how="left_semi")
     stg_days = wh.read(STG_TICKER_DATA, schemas.STG_TICKER_DATA).join(race_dates, on="race_date", how="left_semi")
-    mart = models.ticker_variation_from_staging(stg_round, stg_days)
+    mart = materialize(models.ticker_variation_from_staging(stg_round, stg_days))
+    others = wh.read(TICKER_VARIATION, schemas.TICKER_VARIATION).join(rounds.select("series", "season").distinct(), on=["series", "season"], how="left_semi")
+    _check_grain(others.join(rounds, on=ROUND_KEYS, how="left_anti").select(*mart.columns).unionByName(mart))
     wh.merge(TICKER_VARIATION, mart, rounds, keys=ROUND_KEYS)
     wh.replace(STG_RACE_RESULTS_REJECTS, models.stg_race_results_rejects(raw_results))
     stored = wh.read(TICKER_VARIATION, schemas.TICKER_VARIATION)
-    seasons = rounds.select("series", "season").distinct()
-    if not is_empty(quality.duplicate_grain_check(stored.join(seasons, on=["series", "season"], how="left_semi"))):
-        raise GrainError("ticker_variation holds duplicate (constructor, season, race_name, ticker) keys")
     wh.register_views([STG_RACE_RESULTS, STG_TICKER_DATA, TICKER_VARIATION])
     return stored
 
@@ -201,24 +211,35 @@ def write_replace(wh: Warehouse, inputs: Inputs, raw_results: DataFrame | None =
     return wh.read(RAW_RACE_RESULTS, schemas.RAW_RACE_RESULTS)
 
 
-def append_rounds(wh: Warehouse, inputs: Inputs, new_results: DataFrame) -> None:
-    """Append result rows by round, with their window bars.
+def append_rounds(wh: Warehouse, inputs: Inputs, new_results: DataFrame, rounds: DataFrame | None = None) -> DataFrame:
+    """Append result rows by round, with their window bars; return the race dates touched.
 
-    Stored rows of the same (series, season, round) are replaced, and stored
-    bars of the same (constructor, race_date); bars are written first.
-    Rerunning the same append leaves both tables unchanged.
+    Replaced are the stored rows of the new rows' rounds and of ``rounds`` (integer
+    keys), so a round that has lost rows or all of them loses them here too, and
+    the bars and missing windows of both the stored and the new race dates and
+    teams.  Results are written last: until then a resumed run finds what they
+    were.  Rerunning the same append leaves all tables unchanged.
     """
     results = materialize(new_results.select(*RAW_RESULT_COLUMNS))
+    replaced = results.select(*ROUND_KEYS)
+    if rounds is not None:
+        replaced = replaced.unionByName(rounds.select("series", *[F.col(c).cast("string").alias(c) for c in ("season", "round")]))
+    replaced = materialize(replaced.distinct())
+    stored = wh.read_or_none(RAW_RACE_RESULTS, schemas.RAW_RACE_RESULTS)
+    touched = results if stored is None else results.unionByName(matching(stored, replaced, "left_semi").select(*results.columns))
+    pairs = materialize(ingest.race_team_pairs(touched).select("race_date", "constructor").distinct())
     ticker_rows, missing = window_bars_for(results, inputs)
-    request_keys = ticker_rows.select("constructor", "race_date")
+    missing = materialize(missing)
+    request_keys = pairs.select(dates.iso_date("race_date").alias("race_date"), "constructor")
     wh.merge(RAW_TICKER_DATA, ticker_rows, request_keys, keys=["race_date", "constructor"])
-    wh.merge(RAW_RACE_RESULTS, results, results.select(*ROUND_KEYS), keys=ROUND_KEYS)
-    wh.merge(
-        MISSING_PRICE_WINDOWS,
-        missing,
-        missing.select("ticker", "constructor", "start_date", "end_date"),
-        keys=["ticker", "constructor", "start_date", "end_date"],
+    windows = pairs.join(inputs.team_names.select(F.col("constructor_id").alias("constructor"), "constructor_name"), on="constructor").select(
+        F.col("constructor_name").alias("constructor"),
+        dates.iso_date(dates.window_start("race_date")).alias("start_date"),
+        dates.iso_date(dates.window_end("race_date")).alias("end_date"),
     )
+    wh.merge(MISSING_PRICE_WINDOWS, missing, windows, keys=["constructor", "start_date", "end_date"])
+    wh.merge(RAW_RACE_RESULTS, results, replaced, keys=ROUND_KEYS)
+    return pairs.select("race_date").distinct()
 
 
 def full_reload(wh: Warehouse, inputs: Inputs, as_of: dt.date | str | None = None) -> DataFrame:
@@ -237,24 +258,30 @@ def full_reload(wh: Warehouse, inputs: Inputs, as_of: dt.date | str | None = Non
 
 
 def _load_rounds(wh: Warehouse, inputs: Inputs, rounds: DataFrame) -> DataFrame:
+    """Load ``rounds`` and those that a stopped load left unfinished; return the mart.
+
+    The rounds are noted before any table changes and crossed off once the mart
+    is stored.  A load that finds such a note rebuilds all models.
+    """
+    unfinished = wh.read_or_none(ROUNDS_IN_PROGRESS)
+    resumed = unfinished is not None and not is_empty(unfinished)
+    if resumed:
+        rounds = rounds.unionByName(unfinished.select(*ROUND_KEYS))
+    rounds = materialize(rounds.distinct())
     latest = payloads.latest_payloads(inputs.race_payloads)
-    new_results = results_of_rounds(ingest.flatten_results(payloads.scan_results(latest)), rounds)
-    new_results = materialize(new_results)
-    if is_empty(new_results):
+    new_results = materialize(results_of_rounds(ingest.flatten_results(payloads.scan_results(latest)), rounds))
+    stored = wh.read_or_none(RAW_RACE_RESULTS, schemas.RAW_RACE_RESULTS)
+    if not resumed and is_empty(new_results) and (stored is None or is_empty(results_of_rounds(stored, rounds))):
         if wh.exists(TICKER_VARIATION):
             return wh.read(TICKER_VARIATION, schemas.TICKER_VARIATION)
-        if not wh.exists(RAW_RACE_RESULTS):
-            return _empty_mart(wh)
-        return materialize_models(wh)
+        return _empty_mart(wh) if stored is None else materialize_models(wh)
+    wh.replace(ROUNDS_IN_PROGRESS, rounds)
     models_existed = wh.exists(TICKER_VARIATION)
-    append_rounds(wh, inputs, new_results)
+    days = append_rounds(wh, inputs, new_results, rounds)
     _write_quarantine(wh, inputs, wh.read(RAW_RACE_RESULTS, schemas.RAW_RACE_RESULTS))
-    if not models_existed:
-        return materialize_models(wh)
-    loaded = new_results.select(
-        "series", dates.parse_int("season").alias("season"), dates.parse_int("round").alias("round")
-    ).where(F.col("season").isNotNull() & F.col("round").isNotNull())
-    return refresh_models(wh, loaded)
+    mart = refresh_models(wh, rounds, days) if models_existed and not resumed else materialize_models(wh)
+    wh.replace(ROUNDS_IN_PROGRESS, rounds.limit(0))
+    return mart
 
 
 def incremental_load(wh: Warehouse, inputs: Inputs, as_of: dt.date | str | None = None) -> DataFrame:
@@ -331,7 +358,8 @@ def merge_results_responses(wh: Warehouse, responses: DataFrame) -> DataFrame:
         prior = stored.select(
             *ROUND_KEYS, F.col("response_id").alias("_rid"), F.col("fetched_at").alias("_fat")
         )
-        newer = F.struct("fetched_at", "response_id") > F.struct("_fat", "_rid")
+        # An equal response is merged again, so that a batch replayed after a stop reports its rounds.
+        newer = F.struct("fetched_at", "response_id") >= F.struct("_fat", "_rid")
         sources = (
             sources.join(prior, on=ROUND_KEYS, how="left")
             .where(F.col("_rid").isNull() | newer)

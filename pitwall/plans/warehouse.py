@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall import schemas
 from pitwall.session import new_run_folder
 
 RAW_RACE_RESULTS = "raw_race_results"
@@ -38,6 +37,7 @@ TICKER_VARIATION_LIVE = "ticker_variation_live"
 MISSING_PRICE_WINDOWS = "missing_price_windows"
 PAYLOAD_QUARANTINE = "payload_quarantine"
 UNKNOWN_CONSTRUCTORS = "unknown_constructor_rows"
+ROUNDS_IN_PROGRESS = "rounds_in_progress"
 
 #: Partition columns of the partitioned tables.  Raw results are rewritten a
 #: season at a time and window bars a race date at a time; both are small
@@ -68,6 +68,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def matching(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of ``df`` with all columns of ``keys``; NULL matches NULL."""
+    renamed = keys.select(*[F.col(c).alias(f"__{c}") for c in keys.columns])
+    on = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in keys.columns]
+    return df.join(renamed, on=on, how=how)
+
+
 def is_empty(df: DataFrame) -> bool:
     """True when ``df`` has no row (reads at most one row)."""
     return len(df.take(1)) == 0
@@ -124,11 +131,14 @@ class Warehouse:
             writer.saveAsTable(self.name(table))
             return
         columns = self.spark.table(self.name(table)).columns
-        (
-            self._clustered(df.select(*columns), table)
-            .write.option("partitionOverwriteMode", "static")
-            .insertInto(self.name(table), overwrite=True)
-        )
+        # Only the session's setting decides whether partitions without new rows go.
+        mode = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(mode)
+        self.spark.conf.set(mode, "static")
+        try:
+            self._clustered(df.select(*columns), table).write.insertInto(self.name(table), overwrite=True)
+        finally:
+            self.spark.conf.set(mode, before)
 
     def overwrite_partitions(self, table: str, df: DataFrame) -> None:
         """Replace the partitions of ``table`` that ``df`` has rows for; others stay."""
@@ -147,7 +157,9 @@ class Warehouse:
 
         ``keys`` must include the table's partition columns.  The partitions
         holding a replaced key are rewritten as their other stored rows plus
-        ``rows``; the content is materialized before the write.
+        ``rows``; the content is materialized before the write.  NULL keys match
+        each other.  If a partition is left without rows, the whole table is
+        written anew, since an overwrite keeps partitions it has no rows for.
         """
         parts = PARTITIONS.get(table, [])
         if not set(parts) <= set(keys):
@@ -158,24 +170,17 @@ class Warehouse:
             return
         stored = self.spark.table(self.name(table))
         affected = replaced_keys.select(*parts).distinct() if parts else None
-        kept = stored if affected is None else stored.join(affected, on=parts, how="left_semi")
-        kept = kept.join(replaced_keys, on=list(keys), how="left_anti")
+        kept = stored if affected is None else matching(stored, affected, "left_semi")
+        kept = matching(kept, replaced_keys, "left_anti")
         content = materialize(kept.unionByName(rows.select(*stored.columns)))
-        if parts:
+        if not parts:
+            self.replace(table, content)
+        elif is_empty(matching(matching(stored.select(*parts), affected, "left_semi"), content.select(*parts).distinct(), "left_anti")):
             self.overwrite_partitions(table, content)
         else:
-            self.replace(table, content)
+            self.replace(table, materialize(matching(stored, affected, "left_anti").unionByName(content)))
 
     def register_views(self, tables: Sequence[str]) -> None:
         """Register tables as temporary views under their own names, for SQL."""
         for t in tables:
             self.spark.table(self.name(t)).createOrReplaceTempView(t)
-
-
-RAW_SCHEMAS = {
-    RAW_RACE_RESULTS: schemas.RAW_RACE_RESULTS,
-    RAW_TICKER_DATA: schemas.RAW_TICKER_DATA,
-    STG_RACE_RESULTS: schemas.STG_RACE_RESULTS,
-    STG_TICKER_DATA: schemas.STG_TICKER_DATA,
-    TICKER_VARIATION: schemas.TICKER_VARIATION,
-}

@@ -40,11 +40,14 @@ def normalized_endpoint(endpoint: Column | str = "endpoint") -> Column:
 def is_well_formed_json(body: Column) -> Column:
     """True when ``body`` is exactly one JSON value.
 
-    Spark's JSON readers stop after the first value and ignore what follows,
-    so the body is wrapped in ``[...]``: a truncated body, an empty string,
-    trailing text or two concatenated values give no one-element array.
+    Spark's JSON parser stops after the first value and ignores what follows.
+    So the body is parsed as the element of an array and again as a member
+    with another one after it: a truncated body, trailing text or brackets and
+    several values each break one of the two.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    element = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$[0]", "variant")
+    after = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit(',"e":0}'))), "$.e", "int")
+    return element.isNotNull() & F.coalesce(after == 0, F.lit(False))
 
 
 def _promised_list(body: Column, endpoint: Column) -> Column:
@@ -56,7 +59,7 @@ def _promised_list(body: Column, endpoint: Column) -> Column:
 
 
 def with_validation(race_payloads: DataFrame) -> DataFrame:
-    """The responses with ``endpoint`` normalized and a ``reason`` (NULL when usable).
+    """The responses with ``endpoint`` normalized, ``given_endpoint`` as landed and a ``reason`` (NULL when usable).
 
     Reasons are tested in order: ``failed_call`` (status is not 200 or body is
     NULL), ``bad_json`` (not well-formed JSON), ``bad_shape`` (the promised
@@ -72,7 +75,7 @@ def with_validation(race_payloads: DataFrame) -> DataFrame:
         .when(known & _promised_list(body, ep).isNull(), F.lit(BAD_SHAPE))
         .when(~known, F.lit(BAD_ENDPOINT))
     )
-    return race_payloads.withColumn("endpoint", ep).withColumn("reason", reason)
+    return race_payloads.withColumns({"endpoint": ep, "given_endpoint": F.col("endpoint"), "reason": reason})
 
 
 def payload_quarantine(race_payloads: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def payload_quarantine(race_payloads: DataFrame) -> DataFrame:
     return (
         with_validation(race_payloads)
         .where(F.col("reason").isNotNull())
-        .select("response_id", "series", "endpoint", "season", "round", "fetched_at", "status", "reason")
+        .select("response_id", "series", F.col("given_endpoint").alias("endpoint"), "season", "round", "fetched_at", "status", "reason")
     )
 
 

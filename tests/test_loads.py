@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitwall import schemas
@@ -119,3 +121,38 @@ def test_full_equals_incremental_on_landed_tables(spark, data_dir):
     direct = models.ticker_variation(inp)
     done = direct.where((F.col("season") < 2026) | (F.col("race_date") <= dt.date(2026, 6, 30)))
     assert full.count() <= done.count()
+
+
+def _stopped(*args, **kwargs):
+    raise RuntimeError("stopped")
+
+
+def test_a_stopped_load_is_finished_by_the_next(spark, monkeypatch):
+    inp = golden.inputs(spark)
+    wh = _warehouse(spark)
+    loads.full_reload(wh, inp, as_of="2026-03-20")
+    with monkeypatch.context() as patch:
+        patch.setattr(loads, "refresh_models", _stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            loads.incremental_load(wh, inp, as_of="2026-06-30")
+    resumed = loads.incremental_load(wh, inp, as_of="2026-06-30")
+    assert compare_rows(golden.rows(resumed), golden.EXPECTED_MART) == []
+
+
+def test_a_round_revised_to_an_empty_list_loses_its_rows(spark):
+    inp = golden.inputs(spark)
+    wh = _warehouse(spark)
+    loads.full_reload(wh, inp, as_of="2026-06-30")
+    last = inp.race_payloads.where("lower(trim(endpoint)) = 'results' and status = 200").orderBy(F.desc("round"), F.desc("fetched_at")).limit(1)
+    empty = last.withColumns({
+        "response_id": F.lit(99_999).cast("bigint"),
+        "fetched_at": F.expr("fetched_at + interval 1 year"),
+        "body": F.lit('{"MRData": {"RaceTable": {"Races": []}}}'),
+    })
+    revised = replace(inp, race_payloads=inp.race_payloads.unionByName(empty.select(*inp.race_payloads.columns)))
+    reloaded = golden.rows(loads.reload_recent_rounds(wh, revised, as_of="2026-06-30", lookback=1))
+    expected = _warehouse(spark)
+    assert compare_rows(reloaded, golden.rows(loads.full_reload(expected, revised, as_of="2026-06-30"))) == []
+    assert len(reloaded) < len(golden.EXPECTED_MART)
+    for table in ("raw_race_results", "raw_ticker_data"):
+        assert compare_rows(_table(wh, table), _table(expected, table)) == []

@@ -6,9 +6,11 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.plans import quality
+from pitwall.sources.payloads import is_well_formed_json
 from pitwall.sources import payloads, prices, sponsors
 from tests import golden
 
@@ -121,3 +123,12 @@ def test_scan_prices_range_is_end_exclusive(spark):
     got = [r.trading_date for r in prices.scan_prices(deduped, "AAA", "2026-03-06", "2026-03-13").orderBy("trading_date").collect()]
     assert got == [dt.date(2026, 3, 6), dt.date(2026, 3, 9)]
     assert prices.scan_prices(deduped, "aaa", "2026-01-01", "2027-01-01").count() == 0
+
+
+def test_only_one_whole_json_value_is_well_formed(spark):
+    # Bodies made up for the test.
+    good = ['{"a": [1]}', "[1, 2]", "3"]
+    bad = ['{"a": 1}]', '{"a": 1}] junk', "{'a': 1}", '{"a": "x\ty"}', '{"a": 1', "", "1, 2", '{"a": 1} {"b": 2}']
+    rows = spark.createDataFrame([(b,) for b in good + bad], "body string")
+    found = {r.body: r.ok for r in rows.select("body", is_well_formed_json(F.col("body")).alias("ok")).collect()}
+    assert [found[b] for b in good + bad] == [True] * len(good) + [False] * len(bad)
