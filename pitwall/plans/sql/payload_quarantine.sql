@@ -1,2 +1,2 @@
 -- payload_quarantine
-SELECT response_id, series, ep AS endpoint, season, round, fetched_at, status, reason FROM payload_checks WHERE reason IS NOT NULL
+SELECT response_id, series, endpoint, season, round, fetched_at, status, reason FROM payload_checks WHERE reason IS NOT NULL
