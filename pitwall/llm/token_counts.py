@@ -37,6 +37,9 @@ _LOOSE_SPACE = regex.compile(r"\s ").search
 #: Word counts, chunk maps and compiled states that a Python worker keeps (of each).
 CACHED = 250_000
 CACHED_STATES = 250_000
+#: A transition is one number: the change in tokens above these bits, and in them the next state, shifted by a byte.
+_STATE_BITS = 40
+_STATE_MASK = (1 << _STATE_BITS) - 1
 
 
 def _byte_letters() -> dict[str, int]:
@@ -79,17 +82,21 @@ class TokenCounter:
         self.made_of = {to: pair for pair, (_, to) in reversed(self.merges.items())}
         self.edges: tuple[dict, dict] = ({}, {})
         self.singles = [self.ids[bytes([b])] for b in range(256)]
-        self.trie: list[dict[int, int]] = [{}]
+        # The trie of tokens: child by (node << 8 | byte), each node's token or -1, and whether it has children.
+        self.trie: dict[int, int] = {}
         self.token_at: list[int] = [-1]
+        self.inner = [True]
         for word, i in self.ids.items():
             if self.merged(word) == [i]:
                 node = 0
                 for b in word:
-                    if b not in self.trie[node]:
-                        self.trie[node][b] = len(self.trie)
-                        self.trie.append({})
+                    edge = node << 8 | b
+                    if edge not in self.trie:
+                        self.inner[node] = True
+                        self.trie[edge] = len(self.token_at)
                         self.token_at.append(-1)
-                    node = self.trie[node][b]
+                        self.inner.append(False)
+                    node = self.trie[edge]
                 self.token_at[node] = i
         self.fits: dict[tuple[int, int], bool] = {}
         self.clear()
@@ -99,7 +106,8 @@ class TokenCounter:
         self.start = ((0, -1, 0),)
         self.number = {self.start: 0}
         self.states = [self.start]
-        self.steps: list[dict[int, tuple[int, int]]] = [{}]
+        # One flat table of numbers: containers for each state would cost far more in garbage collection.
+        self.steps: dict[int, int] = {}
         self.words = Known(self.word)
         self.chunks = Known(self.chunk)
 
@@ -156,33 +164,40 @@ class TokenCounter:
             self.fits[left, right] = fit
         return self.fits[left, right]
 
-    def _compile(self, state: int, byte: int) -> tuple[int, int]:
-        """The transition of a state on a byte: (next state, change in the number of tokens)."""
+    def _compile(self, edge: int) -> int:
+        """The transition for (state << 8 | byte)."""
+        trie, byte = self.trie, edge & 255
         last = tokens = None
         moved = []
-        for node, before, count in self.states[state]:
-            to = self.trie[node].get(byte)
+        for node, before, count in self.states[edge >> 8]:
+            to = trie.get(node << 8 | byte)
             if to is None:
                 continue
-            moved.append((to, before, count))
-            token = self.token_at[to]
-            if last is None and token >= 0 and self._fit(before, token):
-                last, tokens = token, count + 1
-        kept = [(node, before, count - tokens) for node, before, count in moved if self.trie[node]]
-        to = (*kept, (0, last, 0))
-        if to not in self.number:
-            self.number[to] = len(self.states)
+            if self.inner[to]:
+                moved.append((to, before, count))
+            if last is None:
+                token = self.token_at[to]
+                if token >= 0 and self._fit(before, token):
+                    last, tokens = token, count + 1
+        to = (*[(node, before, count - tokens) for node, before, count in moved], (0, last, 0))
+        number = self.number.get(to)
+        if number is None:
+            number = self.number[to] = len(self.states)
             self.states.append(to)
-            self.steps.append({})
-        step = self.steps[state][byte] = (self.number[to], tokens)
+        step = self.steps[edge] = tokens << _STATE_BITS | number << 8
         return step
 
     def word(self, word: str) -> int:
         """The tokens of one word, by one pass of the transducer over its bytes."""
+        known = self.steps.get
         state = total = 0
         for byte in word.encode("utf-8", "surrogatepass"):
-            state, change = self.steps[state].get(byte) or self._compile(state, byte)
-            total += change
+            edge = state | byte
+            step = known(edge)
+            if step is None:
+                step = self._compile(edge)
+            state = step & _STATE_MASK
+            total += step >> _STATE_BITS
         return total
 
     def chunk(self, chunk: str) -> int:
