@@ -15,7 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans import ingest, loads, models, quality, reports
+from pitwall.plans import audits, ingest, loads, models, quality, reports
 from pitwall.plans.warehouse import Warehouse
 from pitwall.session import checkpoint_root, new_run_folder
 from pitwall.sources import payloads, prices, sponsors
@@ -384,6 +384,34 @@ def price_uniqueness_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.price_uniqueness_check(_inputs(spark, folder).price_bars)
 
 
+# ------------------------------------------------------------------ audits
+
+
+def load_reconciliation(spark: SparkSession, folder: str, as_of: DateLike = None) -> DataFrame:
+    """Per completed race, what became of its result rows and price requests."""
+    return audits.load_reconciliation(_inputs(spark, folder), as_of)
+
+
+def price_refetch_plan(spark: SparkSession, folder: str, as_of: DateLike = None) -> DataFrame:
+    """Per ticker, the date ranges of races that still lack a price change."""
+    return audits.price_refetch_plan(_inputs(spark, folder), as_of or dt.date.today())
+
+
+def mart_restatement(spark: SparkSession, folder: str, known_at: dt.datetime) -> DataFrame:
+    """The mart rows that fetches after ``known_at`` added, removed or revised."""
+    return audits.mart_restatement(_inputs(spark, folder), known_at)
+
+
+def mixed_fetch_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Mart rows whose two closes came in different provider responses."""
+    return audits.mixed_fetch_check(_inputs(spark, folder))
+
+
+def finish_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series, the effect of a finishing place on sponsors' prices."""
+    return audits.finish_effect(_mart(spark, folder))
+
+
 # ------------------------------------------------------------------ warehouse loads
 
 
