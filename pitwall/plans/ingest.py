@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pitwall.functions import dates
 from pitwall.functions.expressions import constructor_label
 from pitwall.operators.window_join import window_coverage, window_join
+from pitwall.sources import prices
 
 REQUEST_KEYS = ["series", "season", "round", "constructor", "ticker"]
 
@@ -194,6 +195,16 @@ def _bars(deduped: DataFrame) -> DataFrame:
     return deduped.select("ticker", "trading_date", "open", "high", "low", "close", "volume")
 
 
+def bars_in_windows(bars: DataFrame, requests: DataFrame) -> DataFrame:
+    """The landed bars whose ticker and trading day lie in the window of a request, repeats kept.
+
+    All versions of a day pass or none does, so de-duplicating the result is
+    exact and costs what the requests need, not the whole history.
+    """
+    days = requests.select("ticker", F.explode(dates.window_days("race_date")).alias("trading_date")).distinct()
+    return prices.with_trading_date(bars).join(days, on=["ticker", "trading_date"], how="left_semi").select(*bars.columns)
+
+
 def event_window_join(requests: DataFrame, deduped: DataFrame) -> DataFrame:
     """Each request with every bar of its ticker inside its race's window (race day included)."""
     joined = window_join(requests, _bars(deduped), key="ticker", event_date="race_date", bar_date="trading_date")

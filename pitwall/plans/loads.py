@@ -101,14 +101,14 @@ def completed_results(raw_results: DataFrame, calendar: DataFrame, as_of: dt.dat
 def window_bars_for(raw_results: DataFrame, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """Raw window-bar rows (materialized) and the missing-window report of the given result rows.
 
-    The bars are de-duplicated and range-joined once; the report is an anti
+    Only bars inside a request's window are de-duplicated, and range-joined once; the report is an anti
     join of the requests against the stored window rows.
     """
     sponsor_rows = sponsors.scan_sponsors(inputs.sponsor_links)
     requests = ingest.sponsor_fanout(
         ingest.race_team_pairs(raw_results), ingest.team_sponsors(inputs.team_names, sponsor_rows)
     )
-    deduped = prices.dedupe_price_bars(inputs.price_bars)
+    deduped = prices.dedupe_price_bars(ingest.bars_in_windows(inputs.price_bars, requests))
     rows = materialize(ingest.flatten_prices(requests, deduped, ingest.currency_lookup(sponsor_rows)))
     missing = ingest.missing_from_window_rows(requests, inputs.team_names, rows)
     return rows, missing

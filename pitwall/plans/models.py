@@ -307,7 +307,9 @@ def market_adjusted_changes(sides: DataFrame, deduped_bars: DataFrame, currencie
     # the window join and as-of aggregate behind them from running twice.
     rows = materialize(rows.join(currencies.select("ticker", "currency"), on="ticker", how="left"))
     spans = rows.where(F.col("currency").isNotNull()).select(*_SPAN).distinct()
-    closes = deduped_bars.select("ticker", "trading_date", "close").join(
+    # Only the days that a span starts or ends on are needed; the optimizer moves this below the de-duplication.
+    days = spans.select(F.explode(F.array("before_date", "after_date")).alias("trading_date")).distinct()
+    closes = deduped_bars.select("ticker", "trading_date", "close").join(days, on="trading_date", how="left_semi").join(
         currencies.where(F.col("currency").isNotNull()).select("ticker", "currency"), on="ticker", how="inner"
     )
     start = closes.select(

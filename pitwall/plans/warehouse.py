@@ -75,6 +75,21 @@ def matching(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return df.join(renamed, on=on, how=how)
 
 
+def within_bounds(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` between the least and greatest value of each column of ``keys``; NULLs stay if ``keys`` has any.
+
+    A first cut before an exact join: on partition columns, literal bounds let
+    the scan skip the partitions outside them.
+    """
+    typed = keys.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in keys.columns])
+    found = typed.agg(*[f(c) for c in keys.columns for f in (F.min, F.max, lambda c: F.max(F.col(c).isNull()))]).first()
+    for i, c in enumerate(keys.columns):
+        low, high, has_null = found[3 * i : 3 * i + 3]
+        inside = F.col(c).between(F.lit(low), F.lit(high))
+        df = df.where(inside | F.col(c).isNull() if has_null else inside)
+    return df
+
+
 def is_empty(df: DataFrame) -> bool:
     """True when ``df`` has no row (reads at most one row)."""
     return len(df.take(1)) == 0
@@ -170,12 +185,13 @@ class Warehouse:
             return
         stored = self.spark.table(self.name(table))
         affected = replaced_keys.select(*parts).distinct() if parts else None
-        kept = stored if affected is None else matching(stored, affected, "left_semi")
+        near = stored if affected is None else within_bounds(stored, affected)
+        kept = near if affected is None else matching(near, affected, "left_semi")
         kept = matching(kept, replaced_keys, "left_anti")
         content = materialize(kept.unionByName(rows.select(*stored.columns)))
         if not parts:
             self.replace(table, content)
-        elif is_empty(matching(matching(stored.select(*parts), affected, "left_semi"), content.select(*parts).distinct(), "left_anti")):
+        elif is_empty(matching(matching(near.select(*parts), affected, "left_semi"), content.select(*parts).distinct(), "left_anti")):
             self.overwrite_partitions(table, content)
         else:
             self.replace(table, materialize(matching(stored, affected, "left_anti").unionByName(content)))
