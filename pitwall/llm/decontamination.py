@@ -1,13 +1,16 @@
-"""Documents that contain benchmark items, found by latent semantic retrieval.
+"""Documents that contain benchmark items, found by their terms and judged by latent semantic similarity.
 
-Passages of the corpus are weighted by TF-IDF over the benchmark's terms, and a
-randomised SVD of that matrix gives each term coordinates in a small latent
-space.  It is computed from two passes over the whole corpus: each task sums up
-its part of the product of the matrix with a thin one.  Windows of the
-documents are then compared with windows of the items by cosine in the latent
-space.  Each hit is checked by the longest common subsequence of the item's
-terms and the document's there: most of the item is a copy; a smaller part is a
-paraphrase if it also holds the item's answer.
+Terms are weighted by how few passages of the corpus hold them.  Whatever holds
+half an item's weight within a range of words also holds a known part of the
+item's heaviest terms there, so an inverted index of these finds every such
+place, wherever in the item the common part lies.  There the heaviest common
+subsequence of the item's terms and the document's is taken: most of the item's
+weight is a copy; a smaller part is a paraphrase if it also holds the item's
+answer and the two are similar in the latent space.
+
+That space comes from a randomised SVD of the TF-IDF matrix of the corpus's
+passages.  It is computed from two passes over the whole corpus: each task sums
+up its part of the product of the matrix with a thin one.
 
 Words in many items carry little and are left out.  A document is read as text
 once; what later passes need, the places of the terms, is stored.  Benchmarks
@@ -19,7 +22,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +38,12 @@ BLOCK = 5000
 COMMON_SHARE = 0.2
 #: Rows of the TF-IDF matrix that terms are hashed to, and latent coordinates.
 ROWS, RANK = 4096, 48
-PASSAGE, WINDOW = 32, 12
-#: Windows of documents start at every so manieth term, and windows of items at as many terms in a row,
-#: so that one pair of them starts at the same word.
-STRIDE = 3
-LEAST_COSINE = 0.8
+PASSAGE = 32
+#: The share of each item's weight whose terms are indexed; more than a match may miss.
+INDEXED = 0.75
+#: An item with n words is looked for within so many times n words, and so many more.
+STRETCH, SLACK = 2, 8
+LEAST_COSINE = 0.4
 COPIED, PARAPHRASED = 0.8, 0.5
 #: Without an answer column, an item's last terms are its answer.
 ANSWER_TERMS = 5
@@ -83,19 +87,24 @@ def common_length(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - rest.bit_count()
 
 
+def heaviest_common(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> tuple[float, int]:
+    """The weight of the heaviest common subsequence of two lists of terms, and how many of ``b`` it takes from the start."""
+    best = np.zeros(len(b) + 1)
+    for term in a.tolist():
+        best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + weights[term] * (b == term)))
+    return float(best[-1]), int(np.argmax(best >= best[-1] - 1e-9))
+
+
 @dataclass
 class Items:
     """A block of benchmark items as terms."""
 
     ids: list
-    places: list[np.ndarray]
+    #: The number of words within which each item is looked for.
+    ranges: np.ndarray
     terms: list[np.ndarray]
     answers: list[np.ndarray]
     vocabulary: dict[str, int]
-    #: Of each window: its item, the first of the item's terms in it and the number of terms.
-    window_item: list[int] = field(default_factory=list)
-    window_first: list[int] = field(default_factory=list)
-    window_size: list[int] = field(default_factory=list)
 
     @classmethod
     def read(cls, rows: list[tuple[object, str, str | None]]) -> Items:
@@ -104,32 +113,57 @@ class Items:
         common = {w for w, n in held.items() if n > max(3, COMMON_SHARE * len(rows))}
         vocabulary = {w: i for i, w in enumerate(sorted(set(held) - common))}
         words = Vocabulary(vocabulary)
-        found = [words.places(text or "") for _, text, _ in rows]
-        answers = [words.places(answer)[1] if answer else terms[-ANSWER_TERMS:] for (_, _, answer), (_, terms) in zip(rows, found)]
-        items = cls([r[0] for r in rows], [f[0] for f in found], [f[1] for f in found], answers, vocabulary)
-        for i, (places, words) in enumerate(zip(items.places, split)):
-            ends = np.searchsorted(places, places + WINDOW)
-            # Windows that reach beyond the item would be compared with what follows it in a document.
-            inside = np.flatnonzero(places <= max(len(words) - WINDOW, places[min(STRIDE, len(places)) - 1] if len(places) else 0))
-            counts = (ends - np.arange(len(places)))[inside]
-            # The part with the most terms, and the best of what lies outside it.
-            for _ in range(2):
-                if counts.max(initial=0) > 0:
-                    best = int(np.argmax(counts))
-                    begin = max(0, min(best, len(inside) - STRIDE))
-                    for first in range(begin, min(begin + STRIDE, len(inside))):
-                        items.window_item.append(i)
-                        items.window_first.append(first)
-                        items.window_size.append(int(ends[first]) - first)
-                    counts = np.where(np.abs(places[inside] - places[best]) < WINDOW, 0, counts)
-        return items
-
-    def windows(self, weighted: np.ndarray) -> np.ndarray:
-        """The latent coordinates of the items' windows, scaled to length one."""
-        out = np.zeros((len(self.window_item), weighted.shape[1]), np.float32)
-        for w, (i, first, size) in enumerate(zip(self.window_item, self.window_first, self.window_size)):
-            out[w] = weighted[self.terms[i][first : first + size]].sum(axis=0)
-        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
+        terms = [words.places(text or "")[1] for _, text, _ in rows]
+        answers = [words.places(answer)[1] if answer else own[-ANSWER_TERMS:] for (_, _, answer), own in zip(rows, terms)]
+        ranges = np.array([STRETCH * len(x) + SLACK for x in split], np.int64)
+        return cls([r[0] for r in rows], ranges, terms, answers, vocabulary)
+
+
+class ItemIndex:
+    """Inverted index of the items' heaviest terms.
+
+    A match misses at most 1 - ``PARAPHRASED`` of an item's weight.  The indexed
+    terms weigh more than that, so it holds at least the difference of them.
+    """
+
+    def __init__(self, items: Items, weights: np.ndarray):
+        self.ranges, self.weights = items.ranges, weights
+        self.totals = np.array([weights[own].sum() for own in items.terms])
+        self.needed = np.zeros(len(items.terms))
+        entries = []
+        for i, own in enumerate(items.terms):
+            if len(own):
+                heaviest = own[np.argsort(-weights[own], kind="stable")]
+                sums = np.cumsum(weights[heaviest])
+                last = min(int(np.searchsorted(sums, INDEXED * sums[-1])), len(own) - 1)
+                self.needed[i] = sums[last] - (1 - PARAPHRASED) * sums[-1] - 1e-6
+                entries += [(term, i) for term in np.unique(heaviest[: last + 1]).tolist()]
+        entries.sort()
+        self.items = np.array([i for _, i in entries], np.int16)
+        self.starts = np.searchsorted([t for t, _ in entries], np.arange(len(weights) + 1))
+
+    def candidates(self, places: np.ndarray, terms: np.ndarray, document: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(document, item, first place, last place) of all parts that may hold an item, each up to twice its range long."""
+        counts = self.starts[terms + 1] - self.starts[terms]
+        at = np.repeat(np.arange(len(terms)), counts)
+        item = self.items[np.arange(len(at)) + np.repeat(self.starts[terms] - np.cumsum(counts) + counts, counts)]
+        order = np.argsort(item, kind="stable")
+        at, item = at[order], item[order].astype(np.int64)
+        place, size, reach = places[at], int(places[-1]) + 1, self.ranges[item]
+        ends = places[np.searchsorted(document, document[at], "right") - 1]
+        stop = np.searchsorted(item * size + place, item * size + np.minimum(place + reach, ends), "right")
+        sums = np.concatenate([[0.0], np.cumsum(self.weights[terms[at]])])
+        good = np.flatnonzero(sums[stop] - sums[:-1] >= self.needed[item])
+        if not len(good):
+            return
+        # Neighbouring places of one item in one document are covered together.
+        key = np.stack([item[good], document[at[good]]])
+        new = np.concatenate([[True], (np.diff(key) != 0).any(axis=0) | (np.diff(place[good]) > reach[good[1:]])])
+        firsts = np.flatnonzero(new)
+        lasts = np.append(firsts[1:], len(good)) - 1
+        for (i, d), a, b, r in zip(key[:, firsts].T.tolist(), place[stop[good[firsts]] - 1].tolist(), place[good[lasts]].tolist(), reach[good[firsts]].tolist()):
+            for start in range(a - r, max(b, a - r) + 1, r):
+                yield d, i, start, start + 2 * r
 
 
 def _stored_places(docs: DataFrame, vocabulary: dict[str, int], id_col: str, text_col: str) -> DataFrame:
@@ -224,43 +258,37 @@ def latent_terms(stored: DataFrame, weights: np.ndarray) -> np.ndarray:
     return (weights[:, None] * coordinates[np.arange(len(weights)) % ROWS]).astype(np.float32)
 
 
-def _search(stored: DataFrame, items: Items, latent: np.ndarray) -> DataFrame:
-    shared = stored.sparkSession.sparkContext.broadcast((items, latent, items.windows(latent)))
+def _cosine(a: np.ndarray, b: np.ndarray) -> float:
+    return float(a @ b / max(np.linalg.norm(a) * np.linalg.norm(b), 1e-12))
+
+
+def _search(stored: DataFrame, items: Items, weights: np.ndarray, latent: np.ndarray) -> DataFrame:
+    shared = stored.sparkSession.sparkContext.broadcast((items, ItemIndex(items, weights), latent))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, latent, wanted = shared.value
-        sizes = np.array(items.window_size)
+        items, index, latent = shared.value
         for part, places, terms, document in _joined(batches, 200):
-            ends = np.searchsorted(places, places + WINDOW)
-            held = ends - np.arange(len(places))
-            # With fewer than half an item window's terms, a window can't hold enough of the item.
-            first = np.flatnonzero((2 * held >= sizes.min()) & (np.arange(len(places)) % STRIDE == 0))
-            running = np.concatenate([np.zeros((1, latent.shape[1])), np.cumsum(latent[terms], axis=0, dtype=np.float64)])
+            bounds = np.searchsorted(document, np.arange(part.num_rows + 1))
             found: dict[tuple[int, int], tuple[float, int, int]] = {}
-            tried = set()
-            for at in range(0, len(first), 2048):
-                some = first[at : at + 2048]
-                windows = (running[ends[some]] - running[some]).astype(np.float32)
-                windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-12)
-                cosines = windows @ wanted.T
-                some = some[close := cosines.max(axis=1) >= LEAST_COSINE]
-                near = (cosines[close] >= LEAST_COSINE) & (2 * held[some, None] >= sizes)
-                for w, v in zip(*np.nonzero(near)):
-                    i, begin = items.window_item[v], items.window_first[v]
-                    own = items.places[i]
-                    start = places[some[w]] - own[begin]
-                    key = (int(document[some[w]]), i)
-                    if (key, start // 8) in tried or found.get(key, (0,))[0] == 1:
-                        continue
-                    tried.add((key, start // 8))
-                    a, b = np.searchsorted(places, (start - 8, start + own[-1] + 9))
-                    a, b = max(a, np.searchsorted(document, key[0])), min(b, np.searchsorted(document, key[0], "right"))
-                    share = common_length(items.terms[i], terms[a:b]) / len(own)
+            for d, i, start, end in index.candidates(places, terms, document):
+                own = items.terms[i]
+                a, b = np.clip(np.searchsorted(places, (start, end + 1)), bounds[d], bounds[d + 1])
+                held = own[np.isin(own, terms[a:b])]
+                if index.weights[held].sum() < PARAPHRASED * index.totals[i]:
+                    continue
+                at = a + np.flatnonzero(np.isin(terms[a:b], held))
+                weight, last = heaviest_common(held, terms[at], index.weights)
+                share = weight / index.totals[i]
+                if share < PARAPHRASED or share <= found.get((d, i), (0,))[0]:
+                    continue
+                first = last - heaviest_common(held[::-1], terms[at[:last]][::-1], index.weights)[1]
+                a, b = at[first], at[last - 1] + 1
+                if share < COPIED:
                     answer = items.answers[i]
-                    if share < COPIED and (share < PARAPHRASED or common_length(answer, terms[a:b]) < COPIED * max(len(answer), 1)):
+                    if common_length(answer, terms[a:b]) < COPIED * max(len(answer), 1) or _cosine(latent[own].sum(axis=0), latent[terms[a:b]].sum(axis=0)) < LEAST_COSINE:
                         continue
-                    origin = places[np.searchsorted(document, key[0])] - np.frombuffer(part.column("places")[key[0]].as_py(), np.int32)[0]
-                    found[key] = max(found.get(key, (0.0, 0, 0)), (share, int(places[a] - origin), int(places[b - 1] - origin)))
+                origin = places[bounds[d]] - np.frombuffer(part.column("places")[d].as_py(), np.int32)[0]
+                found[d, i] = (share, int(places[a] - origin), int(places[b - 1] - origin))
             rows = [(document, items.ids[i], *match) for (document, i), match in found.items()]
             chosen = part.select(["id", "text_key"]).take(pa.array([r[0] for r in rows], pa.int64()))
             columns = [pa.array([r[k] for r in rows], t) for k, t in ((1, pa.int64()), (2, pa.float64()), (3, pa.int64()), (4, pa.int64()))]
@@ -273,7 +301,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """One row for each document and benchmark item in it.
 
     Returns id, text_key (a 64-bit hash of the text), item, share (of the item's
-    terms, in order), first_word and last_word (about where in the document).
+    weight, in order), first_word and last_word (where in the document).
     Null and empty texts and items without terms match nothing.  Repeated rows
     give a row each, and so do repeated items; other columns are ignored; an
     empty table gives an empty result.
@@ -285,11 +313,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     for block in range(blocks):
         some = rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         items = Items.read([tuple(r) for r in sorted(some, key=str)])
-        if not items.window_item:
+        if not items.vocabulary:
             continue
         stored = _stored_places(docs, items.vocabulary, id_col, text_col)
-        latent = latent_terms(stored, term_weights(stored, len(items.vocabulary)))
-        found = found.unionByName(materialize(_search(stored, items, latent)))
+        weights = term_weights(stored, len(items.vocabulary))
+        found = found.unionByName(materialize(_search(stored, items, weights, latent_terms(stored, weights))))
     return found
 
 

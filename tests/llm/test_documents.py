@@ -133,6 +133,25 @@ def test_benchmark_items_are_found_where_planted(spark, vocabulary, docs, no_doc
     assert decontamination.remove_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_parts_and_paraphrases_of_long_items_are_found(spark, vocabulary):
+    rng = random.Random(12)
+    write = lambda n: [rng.choice(vocabulary) for _ in range(n)]
+    items = [write(120) for _ in range(20)]
+    rows, planted = [], set()
+    for i in range(100):
+        words, item = write(200), items[i % 20]
+        if i < 20:  # the last three fifths of the item
+            words[90:90] = item[48:]
+        elif i < 40:  # every third word replaced, but for the last ones
+            words[90:90] = [w if k % 3 or k > 90 else "reworded" for k, w in enumerate(item)]
+        elif i < 60:  # the middle left out
+            words[90:90] = item[:40] + item[80:]
+        planted |= {(i, i % 20)} if i < 60 else set()
+        rows.append((i, " ".join(words)))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    assert {(r.id, r.item) for r in decontamination.find_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()} == planted
+
+
 def test_pseudonyms_keep_formats_and_can_be_undone(spark, docs, no_docs):
     # All personal data here is made up for the test.
     values = ["4785380592391139", "4785 3805 9239 1139", "152.143.123.131", "+1 (743) 555-3824", "202-555-0143", "1984-02-29", "03.12.1999", "07/04/1976", "1999/12/31", "123-45-6789", "a.b19@mail5.example.com", "24be64439e3e49cf46b2d7c90f3602a3d0b907ff"]
