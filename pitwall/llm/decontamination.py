@@ -12,15 +12,16 @@ That space comes from a randomised SVD of the TF-IDF matrix of the corpus's
 passages.  It is computed from two passes over the whole corpus: each task sums
 up its part of the product of the matrix with a thin one.
 
-Words in many items carry little and are left out.  A document is read as text
-once; what later passes need, the places of the terms, is stored.  Benchmarks
-of any size are searched in blocks, so what every task holds stays bounded.
+All words of the items are terms; common ones just weigh little.  A document is
+read as text once; what later passes need, the places of the terms, is stored.
+Benchmarks of any size are searched in blocks, so what every task holds stays
+bounded, and repeated items are searched once.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,8 +35,6 @@ from pitwall.plans.warehouse import materialize
 
 #: Items searched at a time.
 BLOCK = 5000
-#: Words in a larger share of the items (and in more than three) are left out.
-COMMON_SHARE = 0.2
 #: Rows of the TF-IDF matrix that terms are hashed to, and latent coordinates.
 ROWS, RANK = 4096, 48
 PASSAGE = 32
@@ -97,9 +96,10 @@ def heaviest_common(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> tuple[
 
 @dataclass
 class Items:
-    """A block of benchmark items as terms."""
+    """The different items of a block of a benchmark as terms."""
 
-    ids: list
+    #: All ids of each item.
+    ids: list[list]
     #: The number of words within which each item is looked for.
     ranges: np.ndarray
     terms: list[np.ndarray]
@@ -108,15 +108,16 @@ class Items:
 
     @classmethod
     def read(cls, rows: list[tuple[object, str, str | None]]) -> Items:
-        split = [[w for w in (_drop("", x) for x in (text or "").lower().split())] for _, text, _ in rows]
-        held = Counter(w for words in split for w in set(words) if w)
-        common = {w for w, n in held.items() if n > max(3, COMMON_SHARE * len(rows))}
-        vocabulary = {w: i for i, w in enumerate(sorted(set(held) - common))}
+        ids = defaultdict(list)
+        for key, text, answer in rows:
+            ids[text or "", answer].append(key)
+        split = [text.lower().split() for text, _ in ids]
+        vocabulary = {w: i for i, w in enumerate(sorted({_drop("", x) for words in split for x in words} - {""}))}
         words = Vocabulary(vocabulary)
-        terms = [words.places(text or "")[1] for _, text, _ in rows]
-        answers = [words.places(answer)[1] if answer else own[-ANSWER_TERMS:] for (_, _, answer), own in zip(rows, terms)]
+        terms = [words.places(text)[1] for text, _ in ids]
+        answers = [words.places(answer)[1] if answer else own[-ANSWER_TERMS:] for (_, answer), own in zip(ids, terms)]
         ranges = np.array([STRETCH * len(x) + SLACK for x in split], np.int64)
-        return cls([r[0] for r in rows], ranges, terms, answers, vocabulary)
+        return cls(list(ids.values()), ranges, terms, answers, vocabulary)
 
 
 class ItemIndex:
@@ -289,7 +290,7 @@ def _search(stored: DataFrame, items: Items, weights: np.ndarray, latent: np.nda
                         continue
                 origin = places[bounds[d]] - np.frombuffer(part.column("places")[d].as_py(), np.int32)[0]
                 found[d, i] = (share, int(places[a] - origin), int(places[b - 1] - origin))
-            rows = [(document, items.ids[i], *match) for (document, i), match in found.items()]
+            rows = [(document, key, *match) for (document, i), match in found.items() for key in items.ids[i]]
             chosen = part.select(["id", "text_key"]).take(pa.array([r[0] for r in rows], pa.int64()))
             columns = [pa.array([r[k] for r in rows], t) for k, t in ((1, pa.int64()), (2, pa.float64()), (3, pa.int64()), (4, pa.int64()))]
             yield pa.record_batch([*chosen.columns, *columns], ["id", "text_key", "item", "share", "first_word", "last_word"])

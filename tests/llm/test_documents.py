@@ -152,6 +152,18 @@ def test_parts_and_paraphrases_of_long_items_are_found(spark, vocabulary):
     assert {(r.id, r.item) for r in decontamination.find_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()} == planted
 
 
+def test_repeated_items_and_variants_are_found(spark, vocabulary):
+    rng = random.Random(13)
+    write = lambda n: [rng.choice(vocabulary) for _ in range(n)]
+    repeated, question = write(30), write(30)
+    items = [repeated] * 10 + [[*question, f"variant{i}"] for i in range(10)] + [write(30) for _ in range(10)]
+    texts = [write(100) + part + write(100) for part in (repeated, question, [])]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    corpus = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    found = decontamination.find_items(corpus, benchmark).collect()
+    assert sorted((r.id, r.item) for r in found) == [(i // 10, i) for i in range(20)]
+
+
 def test_pseudonyms_keep_formats_and_can_be_undone(spark, docs, no_docs):
     # All personal data here is made up for the test.
     values = ["4785380592391139", "4785 3805 9239 1139", "152.143.123.131", "+1 (743) 555-3824", "202-555-0143", "1984-02-29", "03.12.1999", "07/04/1976", "1999/12/31", "123-45-6789", "a.b19@mail5.example.com", "24be64439e3e49cf46b2d7c90f3602a3d0b907ff"]
