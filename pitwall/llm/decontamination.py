@@ -5,8 +5,8 @@ half an item's weight within a range of words also holds a known part of the
 item's heaviest terms there, so an inverted index of these finds every such
 place, wherever in the item the common part lies.  There the heaviest common
 subsequence of the item's terms and the document's is taken: most of the item's
-weight is a copy; a smaller part is a paraphrase if it also holds the item's
-answer and the two are similar in the latent space.
+weight is a copy; a smaller part is a paraphrase if it is similar to the whole
+item in the latent space and, where the benchmark has answers, the answer is near.
 
 That space comes from a randomised SVD of the TF-IDF matrix of the corpus's
 passages.  It is computed from two passes over the whole corpus: each task sums
@@ -44,8 +44,6 @@ INDEXED = 0.75
 STRETCH, SLACK = 2, 8
 LEAST_COSINE = 0.4
 COPIED, PARAPHRASED = 0.8, 0.5
-#: Without an answer column, an item's last terms are its answer.
-ANSWER_TERMS = 5
 CACHED_WORDS = 300_000
 
 _drop = re.compile(r"[\W_]+").sub
@@ -103,6 +101,7 @@ class Items:
     #: The number of words within which each item is looked for.
     ranges: np.ndarray
     terms: list[np.ndarray]
+    #: Empty for items without an answer.
     answers: list[np.ndarray]
     vocabulary: dict[str, int]
 
@@ -112,10 +111,11 @@ class Items:
         for key, text, answer in rows:
             ids[text or "", answer].append(key)
         split = [text.lower().split() for text, _ in ids]
-        vocabulary = {w: i for i, w in enumerate(sorted({_drop("", x) for words in split for x in words} - {""}))}
+        known = {x for words in split for x in words} | {x for _, answer in ids for x in (answer or "").lower().split()}
+        vocabulary = {w: i for i, w in enumerate(sorted({_drop("", x) for x in known} - {""}))}
         words = Vocabulary(vocabulary)
         terms = [words.places(text)[1] for text, _ in ids]
-        answers = [words.places(answer)[1] if answer else own[-ANSWER_TERMS:] for (_, answer), own in zip(ids, terms)]
+        answers = [words.places(answer or "")[1] for _, answer in ids]
         ranges = np.array([STRETCH * len(x) + SLACK for x in split], np.int64)
         return cls(list(ids.values()), ranges, terms, answers, vocabulary)
 
@@ -283,10 +283,11 @@ def _search(stored: DataFrame, items: Items, weights: np.ndarray, latent: np.nda
                 if share < PARAPHRASED or share <= found.get((d, i), (0,))[0]:
                     continue
                 first = last - heaviest_common(held[::-1], terms[at[:last]][::-1], index.weights)[1]
+                answer, near = items.answers[i], terms[a:b]
                 a, b = at[first], at[last - 1] + 1
                 if share < COPIED:
-                    answer = items.answers[i]
-                    if common_length(answer, terms[a:b]) < COPIED * max(len(answer), 1) or _cosine(latent[own].sum(axis=0), latent[terms[a:b]].sum(axis=0)) < LEAST_COSINE:
+                    similar = _cosine(latent[own].sum(axis=0), latent[terms[a:b]].sum(axis=0)) >= LEAST_COSINE
+                    if not similar or common_length(answer, near) < COPIED * len(answer):
                         continue
                 origin = places[bounds[d]] - np.frombuffer(part.column("places")[d].as_py(), np.int32)[0]
                 found[d, i] = (share, int(places[a] - origin), int(places[b - 1] - origin))

@@ -152,6 +152,21 @@ def test_parts_and_paraphrases_of_long_items_are_found(spark, vocabulary):
     assert {(r.id, r.item) for r in decontamination.find_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()} == planted
 
 
+def test_paraphrases_need_no_ending_but_a_given_answer(spark, vocabulary):
+    rng = random.Random(14)
+    write = lambda n: [rng.choice(vocabulary) for _ in range(n)]
+    items = [write(40) for _ in range(20)]
+    # A reworded ending, or words added in the middle and the ending left out; "quux" is the answer, near half of them.
+    parts = [w[:30] + write(10) if i % 2 else w[:15] + write(15) + w[15:30] for i, w in enumerate(items)]
+    rows = [(i, " ".join(write(100) + part + ["quux"] * (i < 10) + write(100))) for i, part in enumerate(parts)]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w), "quux") for i, w in enumerate(items)], "item_id long, text string, answer string")
+    found = decontamination.find_items(corpus, benchmark).collect()
+    assert {(r.id, r.item) for r in found} == {(i, i) for i in range(20)}
+    answered = decontamination.find_items(corpus, benchmark, answer_col="answer").collect()
+    assert {r.id for r in answered} == {r.id for r in found if r.id < 10 or r.share >= decontamination.COPIED}
+
+
 def test_repeated_items_and_variants_are_found(spark, vocabulary):
     rng = random.Random(13)
     write = lambda n: [rng.choice(vocabulary) for _ in range(n)]
