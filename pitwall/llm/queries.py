@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import decontamination, html_extraction, licenses, packing, pseudonyms, quality, sharding, simhash, token_counts, toxicity
+from pitwall.llm import byte_pairs, decontamination, html_extraction, licenses, packing, phrases, pseudonyms, quality, sharding, simhash, token_counts, toxicity, whitening
 from pitwall.llm.rows import read_table
 
 SHARDS = 40
@@ -21,7 +21,7 @@ TOKEN_LIMIT = 512
 KEY_VARIABLE, DEFAULT_KEY = "PSEUDONYM_KEY", "not-a-secret"
 
 
-def tokenizer_json(name: str, folder: str | None = None) -> str:
+def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The content of a tokenizer file, which is then sent to the tasks."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
@@ -44,7 +44,7 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Machine:
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Places of all documents' pieces in sequences of 4096 tokens."""
-    return packing.pack(read_table(spark, folder, "documents"), tokenizer_json("word_bpe_49k.json"))
+    return packing.pack(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +77,7 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level BPE tokens of every document, and whether they exceed the context of 512."""
-    return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_json("byte_bpe_50k.json"), TOKEN_LIMIT)
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), TOKEN_LIMIT)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,3 +95,27 @@ def pseudonymize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced by format-preserving pseudonyms."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymize(docs, pseudonym_key(), count_col="n_replaced")
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level BPE ids of every document and the text they decode to, both as digests."""
+    ranks = byte_pairs.Ranks.parse(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_pairs.encode(read_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    ids = F.col("ids")
+    return encoded.select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(ids, ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened values of every embedding; a deviation past 64 bits is null."""
+    whitened = whitening.whiten(read_table(spark, folder, "embeddings"), components=16)
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best collocations of two or three words in each language."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"), longest=3, min_count=10, top=2000)
