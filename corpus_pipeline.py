@@ -40,7 +40,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Places of the documents' pieces in training sequences."""
-    return packing.pack(docs, queries.tokenizer_json("word_bpe_49k.json"))
+    return packing.pack(docs, queries.tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [
