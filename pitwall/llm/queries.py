@@ -37,9 +37,7 @@ def held_out(id_col: str = "doc_id"):
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Machine:
     """The toxicity model fitted on the labelled documents that are not held out."""
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out())
-    texts = read_table(spark, folder, "documents").select("doc_id", "text")
-    return toxicity.fit(texts.join(labels, "doc_id"))
+    return toxicity.fit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~held_out()))
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,9 @@ combination such as an insult with the mention of a group can count although
 neither term does alone.
 
 Terms are the lower-cased words and word beginnings of the whole text, hashed to
-buckets.  How many toxic and other texts hold each bucket is counted over all
-labelled rows; the buckets that tell the classes apart are the model's terms.
-The weights are then fitted on at most ``MAX_FITTED`` rows of each class.
+buckets.  A bounded sample of the labelled texts is read once.  The model's terms
+are the buckets that tell the classes apart, and those frequent ones of which two
+together do so although each alone may not.
 """
 
 from __future__ import annotations
@@ -25,14 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.rows import text_slices
+from pitwall.plans.warehouse import materialize
 
 BUCKETS = 1 << 18
-#: The model's terms: at most this many buckets, those with the largest z value of at least ``LEAST_Z``.
+#: Single terms: at most this many buckets, those with the largest z value of at least ``LEAST_Z``.
 MAX_TERMS = 8192
 LEAST_Z = 4.0
-#: Rows of each class that the weights are fitted on at most; a sample by hash of the text.
+#: Terms of pairs: the most frequent buckets are tried, and at most ``MAX_PAIRS`` pairs kept that matter by ``LEAST_PAIR_Z``.
+PAIR_TERMS, MAX_PAIRS, LEAST_PAIR_Z = 2048, 256, 6.0
+#: The sample: at most this many labelled rows of each class, by hash of the id.
 MAX_FITTED = 20_000
-FACTORS = 8
+FACTORS = 16
 STEM = 4
 
 #: Words whose terms a Python worker keeps.
@@ -111,67 +114,124 @@ def fit_weights(rows: list[np.ndarray], labels: np.ndarray, weights: np.ndarray,
     return bias, linear, factors
 
 
-def _term_counts(labelled: DataFrame) -> DataFrame:
-    """(bucket, clean, toxic): the labelled texts of each class that hold each bucket."""
+def sample_labels(labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic") -> tuple[DataFrame, dict[int, int]]:
+    """(id_col, label) of at most ``MAX_FITTED`` rows of each class, and how many rows each class has in all."""
+    known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("label"))
+    sizes = {row["label"]: row["n"] for row in known.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    order = F.xxhash64(id_col)
+    chosen = known.limit(0)
+    for label, n in sorted(sizes.items()):
+        # A little more than is needed passes the first cut, so that little is sorted.
+        near = known.where((F.col("label") == label) & (F.pmod(order, F.lit(1_000_000)) <= min(1.0, 1.1 * MAX_FITTED / n) * 1_000_000))
+        chosen = chosen.unionByName(near.orderBy(F.pmod(order, F.lit(1_000_000)), id_col).limit(MAX_FITTED))
+    return chosen, sizes
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, terms = np.zeros((2, BUCKETS + 1), np.int64), Terms()
+
+def _all_terms(labelled: DataFrame) -> DataFrame:
+    """(label, terms): the buckets of each text's terms as 32-bit numbers."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = Terms()
         for part, texts in text_slices(batches):
-            for label, text in zip(part.column(0).to_pylist(), texts):
-                held[label, terms.of(text)] += 1
-                held[label, BUCKETS] += 1
+            yield pa.record_batch([part.column(0), pa.array([terms.of(t).astype("<i4").tobytes() for t in texts], pa.binary())], ["label", "terms"])
+
+    return labelled.mapInArrow(read, "label int, terms binary")
+
+
+def _term_counts(sample: DataFrame) -> DataFrame:
+    """(bucket, clean, toxic): the texts of each class that hold each bucket."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((2, BUCKETS), np.int64)
+        for batch in batches:
+            for label, terms in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                held[label, np.frombuffer(terms, "<i4")] += 1
         used = np.flatnonzero(held.any(axis=0))
         yield pa.record_batch([pa.array(used), pa.array(held[0, used]), pa.array(held[1, used])], ["bucket", "clean", "toxic"])
 
-    return labelled.mapInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    return sample.mapInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+
 
+def _z(held1: np.ndarray, of1: np.ndarray, held0: np.ndarray, of0: np.ndarray) -> np.ndarray:
+    """By how many standard errors two shares differ."""
+    p = (held0 + held1 + 1) / (of0 + of1 + 2)
+    return np.abs(held1 / np.maximum(of1, 1) - held0 / np.maximum(of0, 1)) / np.sqrt(p * (1 - p) * (1 / np.maximum(of1, 1) + 1 / np.maximum(of0, 1)))
 
-def fit(labelled: DataFrame, label_col: str = "toxic", text_col: str = "text") -> Machine:
-    """Fit the machine on all rows of ``labelled`` whose label is 0 or 1.
 
-    Without rows of both classes the score is the same for every text: the share
-    of toxic rows, or 0 without rows.
+def telling_pairs(rows: list[np.ndarray], labels: np.ndarray, terms: int) -> np.ndarray:
+    """The terms below ``terms`` that matter in pairs.
+
+    Of texts that hold one term of such a pair, the toxic ones hold the other more
+    or less often than the clean ones, whichever of the two one starts from.  A
+    telling term with just any other doesn't pass: from its own side nothing changes.
+    """
+    both = np.zeros((2, terms, terms), np.float32)
+    for label in (0, 1):
+        chosen = np.flatnonzero(labels == label)
+        for start in range(0, len(chosen), 2000):
+            part = np.zeros((min(2000, len(chosen) - start), terms), np.float32)
+            for i, row in enumerate(chosen[start : start + 2000]):
+                part[i, rows[row][rows[row] < terms]] = 1
+            both[label] += part.T @ part
+    alone = both.diagonal(axis1=1, axis2=2)
+    z = _z(both[1], alone[1][:, None], both[0], alone[0][:, None])
+    z = np.triu(np.minimum(z, z.T), 1)
+    best = np.argsort(-z, axis=None, kind="stable")[:MAX_PAIRS]
+    return np.unique(np.unravel_index(best[z.ravel()[best] >= LEAST_PAIR_Z], z.shape))
+
+
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Machine:
+    """Fit the machine on the texts of a bounded sample of the rows of ``labels`` whose label is 0 or 1.
+
+    Null texts count as empty, other labels and rows without an id not at all.
+    Without rows of both classes the score is the same for every text: 1 if all
+    rows are toxic, else 0.
     """
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(label_col).cast("int").alias("label"), F.coalesce(text_col, F.lit("")).alias("text"))
-    counts = _term_counts(rows).persist()
-    total = counts.where(F.col("bucket") == BUCKETS).first()
+    chosen, sizes = sample_labels(labels, id_col, label_col)
+    texts = docs.select(id_col, F.coalesce(text_col, F.lit("")).alias("text"))
+    # The sample's ids are few by its bound, so the texts needn't be shuffled to meet them.
+    labelled = texts.join(F.broadcast(chosen), id_col).select("label", "text")
+    sample = materialize(_all_terms(labelled))
+    found = {row["label"]: row["n"] for row in sample.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len(found) < 2:
+        return Machine(np.full(BUCKETS, -1, np.int64), 30.0 if 1 in found else -30.0, np.zeros(0), np.zeros((0, FACTORS)))
+    # One row for each bucket at most, however many texts there are.
+    counts = np.array([tuple(row) for row in _term_counts(sample).collect()], np.int64).reshape(-1, 3)
+    counts = counts[np.lexsort((counts[:, 0], -counts[:, 1] - counts[:, 2]))]
+    z = _z(counts[:, 2], found[1], counts[:, 1], found[0])
+    telling = np.argsort(-z, kind="stable")[:MAX_TERMS]
+    telling = telling[z[telling] >= LEAST_Z]
+    frequent = min(PAIR_TERMS, len(counts))
+    tried = np.concatenate([np.arange(frequent), telling[telling >= frequent]])
     place = np.full(BUCKETS, -1, np.int64)
-    if total is None or not total["clean"] or not total["toxic"]:
-        counts.unpersist()
-        share = float(total is not None and total["toxic"] > 0)
-        return Machine(place, 30.0 if share else -30.0, np.zeros(0), np.zeros((0, FACTORS)))
-    n0, n1 = total["clean"], total["toxic"]
-    p = (F.col("clean") + F.col("toxic") + 1) / (n0 + n1 + 2)
-    z = F.abs(F.col("toxic") / n1 - F.col("clean") / n0) / F.sqrt(p * (1 - p) * (1 / n0 + 1 / n1))
-    best = counts.where(F.col("bucket") < BUCKETS).withColumn("z", z).where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "bucket").limit(MAX_TERMS)
-    chosen = np.array([r["bucket"] for r in best.select("bucket").collect()], np.int64)
-    counts.unpersist()
-    place[chosen] = np.arange(len(chosen))
-    sample, labels, weights = [], [], []
-    shared = labelled.sparkSession.sparkContext.broadcast(place)
+    place[counts[tried, 0]] = np.arange(len(tried))
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = Terms(shared.value)
-        for part, texts in text_slices(batches):
-            yield pa.record_batch([part.column(0), pa.array([terms.of(t).astype("<i4").tobytes() for t in texts], pa.binary())], ["label", "terms"])
-
-    for label, n in ((0, n0), (1, n1)):
-        # A little more than is needed is taken by hash of the text, so that the sample is the same each time.
-        share = min(1.0, 1.1 * MAX_FITTED / n)
-        some = rows.where((F.col("label") == label) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)))
-        found = some.mapInArrow(select, "label int, terms binary").limit(MAX_FITTED).collect()
-        sample += [np.frombuffer(r["terms"], "<i4") for r in found]
-        labels += [label] * len(found)
-        weights += [n / max(len(found), 1)] * len(found)
-    scale = np.array(weights) / np.mean(weights)
-    return Machine(place, *fit_weights(sample, np.array(labels), scale, len(chosen)))
+        for batch in batches:
+            rows = [place[np.frombuffer(terms, "<i4")] for terms in batch.column(1).to_pylist()]
+            yield pa.record_batch([batch.column(0), pa.array([r[r >= 0].astype("<i4").tobytes() for r in rows], pa.binary())], ["label", "terms"])
+
+    rows = sample.mapInArrow(select, "label int, terms binary").collect()
+    # A fixed order, so that the fit doesn't depend on which task ends first.
+    rows.sort(key=lambda row: (row["label"], bytes(row["terms"])))
+    classes = np.array([row["label"] for row in rows])
+    texts = [np.frombuffer(row["terms"], "<i4") for row in rows]
+    kept = np.zeros(len(tried), bool)
+    kept[np.flatnonzero(np.isin(tried, telling))] = True
+    kept[telling_pairs(texts, classes, frequent)] = True
+    number = np.where(kept, np.cumsum(kept) - 1, -1)
+    place[place >= 0] = number[place[place >= 0]]
+    texts = [number[t][kept[t]] for t in texts]
+    weights = np.array([sizes[label] / found[label] for label in (0, 1)])[classes]
+    return Machine(place, *fit_weights(texts, classes, weights / weights.mean(), int(kept.sum())))
 
 
 def score(docs: DataFrame, machine: Machine, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """``docs`` with ``score_col``, the probability that the text is toxic.
 
     Null and empty texts get the score of a text without terms.  All rows and
-    columns stay; a column that is already named ``score_col`` is replaced.
+    columns stay; a column that is already named ``score_col`` is replaced.  An
+    empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 

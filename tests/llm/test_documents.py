@@ -81,20 +81,34 @@ def test_quality_rejects_what_differs_from_its_source(spark, vocabulary, docs, n
     assert quality.judge(docs).count() == docs.count() and quality.judge(no_docs).count() == 0
 
 
-def test_toxicity_learns_pairs_and_scores_every_text(spark, vocabulary, docs, no_docs):
+def test_toxicity_learns_pairs_of_neutral_words(spark, vocabulary, docs, no_docs):
     rng = random.Random(4)
+    # Made up for the test: the words of a pair are each as frequent in clean as in toxic texts; only together they are toxic.
+    pairs = [(f"left{chr(97 + i)}", f"right{chr(97 + i)}") for i in range(12)]
     rows = []
-    for i in range(1600):
-        words = [rng.choice(vocabulary) for _ in range(30)]
-        # "grault" and "waldo" are made up for the test; only the two together make a text toxic.
-        first, second = rng.random() < 0.5, rng.random() < 0.5
-        rows.append((" ".join(words + ["grault"] * first + ["waldo"] * second), int(first and second)))
-    model = toxicity.fit(spark.createDataFrame(rows[:1200], "text string, toxic int"))
-    right = [(model.score(text) >= 0.5) == bool(label) for text, label in rows[1200:]]
-    assert sum(right) / len(right) > 0.97
+    for i in range(6000):
+        words, toxic = [rng.choice(vocabulary) for _ in range(25)], i % 3 == 0
+        first = rng.randrange(12)
+        second = first if toxic else (first + rng.randrange(1, 12)) % 12
+        rows.append((i, " ".join([*words, pairs[first][0], pairs[second][1]]), int(toxic)))
+    texts = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows[:5000]] + [(None, 1), (10**6, 0), (5999, None)], "doc_id long, toxic int")
+    model = toxicity.fit(texts, labels)
+    caught = [model.score(text) >= 0.5 for _, text, toxic in rows[5000:] if toxic]
+    flagged = [model.score(text) >= 0.5 for _, text, toxic in rows[5000:] if not toxic]
+    assert sum(caught) / len(caught) > 0.9 and sum(flagged) / len(flagged) < 0.1
     scored = toxicity.score(docs, model)
     assert scored.columns == docs.columns and scored.where("score between 0 and 1").count() == docs.count()
-    assert toxicity.score(no_docs, toxicity.fit(spark.createDataFrame([], "text string, toxic int"))).count() == 0
+    empty = toxicity.fit(no_docs, labels)
+    assert toxicity.score(no_docs, empty).count() == 0 and empty.score("any text") < 0.5
+
+
+def test_toxicity_sample_is_bounded(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_FITTED", 20)
+    labels = spark.range(1000).select(F.col("id").alias("doc_id"), (F.col("id") < 30).cast("int").alias("toxic"))
+    chosen, sizes = toxicity.sample_labels(labels)
+    assert sizes == {0: 970, 1: 30}
+    assert all(10 < n <= 20 for n in Counter(r.label for r in chosen.collect()).values())
 
 
 def test_licenses_are_found_with_their_spans(spark, docs, no_docs):
