@@ -195,6 +195,18 @@ def _bars(deduped: DataFrame) -> DataFrame:
     return deduped.select("ticker", "trading_date", "open", "high", "low", "close", "volume")
 
 
+def bars_near_races(bars: DataFrame, races: DataFrame) -> DataFrame:
+    """The landed bars from the first window's start to the last window's end of ``races``.
+
+    The bounds are literals on the bars' instant, so a load of one round skips the
+    files and row groups of other times.  Without races there are no bars.
+    """
+    first, last = races.agg(F.min(dates.window_start("race_date")), F.max(dates.window_end("race_date"))).first()
+    if first is None:
+        return bars.limit(0)
+    return prices.landed_between(bars, first, last)
+
+
 def bars_in_windows(bars: DataFrame, requests: DataFrame) -> DataFrame:
     """The landed bars whose ticker and trading day lie in the window of a request, repeats kept.
 

@@ -41,6 +41,7 @@ from pitwall.plans.warehouse import (
     is_empty,
     matching,
     materialize,
+    removes_stages,
 )
 from pitwall.sources import payloads, prices, sponsors
 from pitwall.sources.tables import Inputs
@@ -101,14 +102,15 @@ def completed_results(raw_results: DataFrame, calendar: DataFrame, as_of: dt.dat
 def window_bars_for(raw_results: DataFrame, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """Raw window-bar rows (materialized) and the missing-window report of the given result rows.
 
-    Only bars inside a request's window are de-duplicated, and range-joined once; the report is an anti
-    join of the requests against the stored window rows.
+    The scan of the bars is limited to the days around the races.  Of these, only bars inside a request's
+    window are de-duplicated, and range-joined once; the report is an anti join of the requests against the
+    stored window rows.
     """
     sponsor_rows = sponsors.scan_sponsors(inputs.sponsor_links)
-    requests = ingest.sponsor_fanout(
-        ingest.race_team_pairs(raw_results), ingest.team_sponsors(inputs.team_names, sponsor_rows)
-    )
-    deduped = prices.dedupe_price_bars(ingest.bars_in_windows(inputs.price_bars, requests))
+    pairs = ingest.race_team_pairs(raw_results)
+    requests = ingest.sponsor_fanout(pairs, ingest.team_sponsors(inputs.team_names, sponsor_rows))
+    near = ingest.bars_near_races(inputs.price_bars, pairs)
+    deduped = prices.dedupe_price_bars(ingest.bars_in_windows(near, requests))
     rows = materialize(ingest.flatten_prices(requests, deduped, ingest.currency_lookup(sponsor_rows)))
     missing = ingest.missing_from_window_rows(requests, inputs.team_names, rows)
     return rows, missing
@@ -242,6 +244,7 @@ def append_rounds(wh: Warehouse, inputs: Inputs, new_results: DataFrame, rounds:
     return pairs.select("race_date").distinct()
 
 
+@removes_stages
 def full_reload(wh: Warehouse, inputs: Inputs, as_of: dt.date | str | None = None) -> DataFrame:
     """Reload every completed round, replace the raw tables and rebuild the models.
 
@@ -253,18 +256,25 @@ def full_reload(wh: Warehouse, inputs: Inputs, as_of: dt.date | str | None = Non
     latest = payloads.latest_payloads(inputs.race_payloads)
     calendar = payloads.scan_calendar(latest)
     results = completed_results(ingest.flatten_results(payloads.scan_results(latest)), calendar, as_of)
+    every_round = wh.spark.createDataFrame([(None, None, None)], "series string, season int, round int")
+    wh.replace(ROUNDS_IN_PROGRESS, every_round)
     write_replace(wh, inputs, results)
-    return materialize_models(wh)
+    mart = materialize_models(wh)
+    wh.replace(ROUNDS_IN_PROGRESS, every_round.limit(0))
+    return mart
 
 
-def _load_rounds(wh: Warehouse, inputs: Inputs, rounds: DataFrame) -> DataFrame:
+def _load_rounds(wh: Warehouse, inputs: Inputs, rounds: DataFrame, as_of: dt.date | str | None) -> DataFrame:
     """Load ``rounds`` and those that a stopped load left unfinished; return the mart.
 
     The rounds are noted before any table changes and crossed off once the mart
-    is stored.  A load that finds such a note rebuilds all models.
+    is stored.  A load that finds such a note rebuilds all models.  A full reload
+    notes a single row without a round: if it was stopped, all is loaded anew.
     """
     unfinished = wh.read_or_none(ROUNDS_IN_PROGRESS)
     resumed = unfinished is not None and not is_empty(unfinished)
+    if resumed and not is_empty(unfinished.where(F.col("round").isNull())):
+        return full_reload(wh, inputs, as_of)
     if resumed:
         rounds = rounds.unionByName(unfinished.select(*ROUND_KEYS))
     rounds = materialize(rounds.distinct())
@@ -284,6 +294,7 @@ def _load_rounds(wh: Warehouse, inputs: Inputs, rounds: DataFrame) -> DataFrame:
     return mart
 
 
+@removes_stages
 def incremental_load(wh: Warehouse, inputs: Inputs, as_of: dt.date | str | None = None) -> DataFrame:
     """Load the rounds completed since the last load, append them and rebuild the models.
 
@@ -296,7 +307,7 @@ def incremental_load(wh: Warehouse, inputs: Inputs, as_of: dt.date | str | None
     calendar = payloads.scan_calendar(latest)
     marks = ingest.high_water_mark(wh.read_or_none(RAW_RACE_RESULTS, schemas.RAW_RACE_RESULTS), calendar)
     pending = ingest.pending_rounds(calendar, marks, ingest.latest_completed_round(calendar, as_of))
-    return _load_rounds(wh, inputs, materialize(pending.select(*ROUND_KEYS)))
+    return _load_rounds(wh, inputs, materialize(pending.select(*ROUND_KEYS)), as_of)
 
 
 def recent_loaded_rounds(raw_results: DataFrame | None, lookback: int) -> DataFrame | None:
@@ -314,6 +325,7 @@ def recent_loaded_rounds(raw_results: DataFrame | None, lookback: int) -> DataFr
     return loaded.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= lookback).select(*ROUND_KEYS)
 
 
+@removes_stages
 def reload_recent_rounds(
     wh: Warehouse, inputs: Inputs, as_of: dt.date | str | None = None, lookback: int = 1
 ) -> DataFrame:
@@ -334,7 +346,7 @@ def reload_recent_rounds(
     recent = recent_loaded_rounds(raw, lookback)
     if recent is not None:
         rounds = rounds.unionByName(recent).distinct()
-    return _load_rounds(wh, inputs, materialize(rounds))
+    return _load_rounds(wh, inputs, materialize(rounds), as_of)
 
 
 # ------------------------------------------------------------------ upsert of results responses

@@ -18,7 +18,10 @@ Writes are made restartable:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +57,35 @@ PARTITIONS = {
 }
 
 
+#: The folders that :func:`materialize` has written in the load that is running, if any.
+_stages: ContextVar[list[str] | None] = ContextVar("stages", default=None)
+
+
+def removes_stages(load: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Wrap a load so that the copies it materializes go when it ends, whether it succeeds or fails.
+
+    The load must return a stored table, not a plan over such a copy.  Its first
+    argument is the warehouse.  A load inside another one leaves this to the outer one.
+    """
+
+    @functools.wraps(load)
+    def run(wh: Warehouse, *args: Any, **kwargs: Any) -> DataFrame:
+        if _stages.get() is not None:
+            return load(wh, *args, **kwargs)
+        made: list[str] = []
+        token = _stages.set(made)
+        try:
+            return load(wh, *args, **kwargs)
+        finally:
+            _stages.reset(token)
+            context = wh.spark.sparkContext
+            for folder in made:
+                path = context._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+    return run
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage: store it as Parquet below the shared checkpoint folder.
 
@@ -64,6 +96,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = new_run_folder(spark, "stage")
+    stages = _stages.get()
+    if stages is not None:
+        stages.append(folder)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 

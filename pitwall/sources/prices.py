@@ -69,17 +69,22 @@ def scan_prices(deduped: DataFrame, ticker: str, start: dt.date | str, end: dt.d
     ).select("ticker", "trading_date", *PRICE_COLUMNS)
 
 
-def scan_landed_prices(bars: DataFrame, ticker: str, start: dt.date | str, end: dt.date | str) -> DataFrame:
-    """:func:`scan_prices` over landed bars, de-duplicating only the rows it needs.
+def landed_between(bars: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """The landed bars that can have a trading day in ``[start, end)``, and few others.
 
     A bar's trading day is within a day of its UTC instant (zone offsets lie
-    within -12 and +14 hours), so landed rows outside
-    ``[start - 1 day, end + 1 day)`` cannot fall in the range.  That bound and
-    the ticker are pushed down to the Parquet scan; every row of a kept
-    (ticker, day) group passes it, so the de-duplication stays exact.
+    within -12 and +14 hours), so rows outside ``[start - 1 day, end + 1 day)``
+    cannot fall in the range.  That bound is pushed down to the Parquet scan;
+    every version of a trading day in the range passes it, so a later
+    de-duplication stays exact.
     """
+    lo = dt.datetime.combine(start - dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    return bars.where((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
+
+
+def scan_landed_prices(bars: DataFrame, ticker: str, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """:func:`scan_prices` over landed bars, de-duplicating only the rows it needs."""
     start_d, end_d = _day(start), _day(end)
-    lo = dt.datetime.combine(start_d - dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-    hi = dt.datetime.combine(end_d + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-    near = bars.where((F.col("ticker") == F.lit(ticker)) & (F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
+    near = landed_between(bars.where(F.col("ticker") == F.lit(ticker)), start_d, end_d)
     return scan_prices(dedupe_price_bars(near), ticker, start_d, end_d)

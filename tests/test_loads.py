@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall import schemas
-from pitwall.plans import loads, models
+from pitwall.plans import ingest, loads, models
 from pitwall.plans.warehouse import Warehouse
-from pitwall.session import new_run_folder
+from pitwall.session import checkpoint_root, new_run_folder
 from pitwall.sources.tables import read_inputs
 from pitwall.testing import compare_rows
 from tests import golden
@@ -139,6 +139,57 @@ def test_a_stopped_load_is_finished_by_the_next(spark, monkeypatch):
     assert compare_rows(golden.rows(resumed), golden.EXPECTED_MART) == []
 
 
+@pytest.mark.parametrize("writes", [1, 2, 6, 9])
+def test_a_full_reload_stopped_between_writes_is_finished_by_the_next_load(spark, monkeypatch, writes):
+    wh = _warehouse(spark)
+    loads.full_reload(wh, golden.inputs(spark), as_of="2026-03-20")
+    # Re-adjusted closes, made up for the test, land before the reload.
+    revised = [*golden.bar_rows(), *golden.bar_rows([("AAA", "2026-03-09", 105.0)], golden.FETCHED + dt.timedelta(days=1))]
+    inp = golden.inputs(spark, bars=revised)
+    left, write = [writes], Warehouse.replace
+
+    def stopping(self, table, df):
+        if not left[0]:
+            raise RuntimeError("stopped")
+        left[0] -= 1
+        write(self, table, df)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "replace", stopping)
+        with pytest.raises(RuntimeError, match="stopped"):
+            loads.full_reload(wh, inp, as_of="2026-03-20")
+    resumed = loads.incremental_load(wh, inp, as_of="2026-06-30")
+    expected = [(*r[:9], 105.0, 5.0) if (r[3], r[7]) == (1, "AAA") else r for r in golden.EXPECTED_MART]
+    assert compare_rows(golden.rows(resumed), expected) == []
+
+
+def test_a_finished_load_leaves_no_copies(spark):
+    def copies():
+        root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(checkpoint_root(spark))
+        files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return {f.getPath().getName() for f in files.listStatus(root) if f.getPath().getName().startswith("stage-")}
+
+    before = copies()
+    wh = _warehouse(spark)
+    loads.full_reload(wh, golden.inputs(spark), as_of="2026-03-20")
+    mart = loads.incremental_load(wh, golden.inputs(spark), as_of="2026-06-30")
+    assert copies() == before
+    assert compare_rows(golden.rows(mart), golden.EXPECTED_MART) == []
+
+
+def test_loading_a_round_reads_only_bars_near_its_date(spark, data_dir):
+    inp = read_inputs(spark, str(data_dir / "sf0.001"))
+    race = ingest.race_team_pairs(models.results_from_payloads(inp.race_payloads)).orderBy(F.desc("race_date")).limit(1)
+    day = race.first().race_date
+    near = ingest.bars_near_races(inp.price_bars, race)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(near._jdf.queryExecution(), "formatted")
+    pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    assert "GreaterThanOrEqual(ts," in pushed and "LessThan(ts," in pushed
+    first, last = near.agg(F.min("ts"), F.max("ts")).first()
+    assert day - dt.timedelta(days=10) < first.date() <= last.date() < day + dt.timedelta(days=12)
+    assert ingest.bars_near_races(inp.price_bars, race.limit(0)).count() == 0
+
+
 def test_a_round_revised_to_an_empty_list_loses_its_rows(spark):
     inp = golden.inputs(spark)
     wh = _warehouse(spark)
