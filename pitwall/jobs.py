@@ -15,7 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans import audits, ingest, loads, models, quality, reports
+from pitwall.plans import audits, ingest, loads, models, quality, reports, studies
 from pitwall.plans.warehouse import Warehouse
 from pitwall.session import checkpoint_root, new_run_folder
 from pitwall.sources import payloads, prices, sponsors
@@ -495,3 +495,27 @@ def streaming_variation_update(
         location,
         files_per_batch,
     )
+
+
+# ------------------------------------------------------------------ studies of the prices
+
+
+def volume_reaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Sponsors' trading volume after each race against the days before it."""
+    return studies.volume_reaction(_window_rows(spark, folder))
+
+
+def rebased_price_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ticker's daily changes and an index of them, each change on one price basis."""
+    return studies.rebased_price_series(_inputs(spark, folder).price_bars)
+
+
+def race_weekend_control(spark: SparkSession, folder: str) -> DataFrame:
+    """Price changes over race weekends against those over other closed-market days, for each championship."""
+    return studies.race_weekend_control(rebased_price_series(spark, folder), _requests(spark, folder))
+
+
+def sponsor_list_review(spark: SparkSession, folder: str) -> DataFrame:
+    """The sponsor list with the team each entry most likely means and its ticker's last bar."""
+    inp = _inputs(spark, folder)
+    return studies.sponsor_list_review(sponsors.scan_sponsors(inp.sponsor_links), inp.team_names, inp.price_bars, _requests(spark, folder))

@@ -140,9 +140,11 @@ def result_impact_correlation(mart: DataFrame) -> DataFrame:
     valued = mart.where(F.col("price_change_pct").isNotNull())
     stats = valued.groupBy("series", "season").agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr(F.col("best_position").cast("double"), F.col("price_change_pct")).alias("r"),
+        F.covar_pop(F.col("best_position").cast("double"), F.col("price_change_pct")).alias("both"),
         F.var_pop(F.col("best_position").cast("double")).alias("vx"),
         F.var_pop("price_change_pct").alias("vy"),
     )
-    usable = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0) & ~F.isnan("r")
-    return stats.select("series", "season", "n", F.when(usable, F.col("r")).alias("corr"))
+    usable = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    # F.corr divides by zero, which is an error, where a column has no variance.
+    r = F.try_divide("both", F.sqrt("vx") * F.sqrt("vy"))
+    return stats.select("series", "season", "n", F.when(usable, r).alias("corr"))
