@@ -8,6 +8,11 @@ such an edge leads out of the graph, and so each word starts exactly one edge.
 node's count is then the flow out of it, ends of pieces included, and a word's
 count is the flow out of all nodes that it starts.
 
+A word that occurs less often than a phrase must is in no phrase, and texts are cut
+there, which saves most of the edges that occur once.  A first pass over the texts
+finds such words with a table of counts by hash, of fixed size: a rare word that
+shares its place with others may pass for a frequent one, never the reverse.
+
 Where one edge carries at least half of a node's flow in or out, the two are one
 path: the shorter phrase is part of a fixed longer one, and only the latter stays.
 """
@@ -15,9 +20,11 @@ path: the shorter phrase is part of a fixed longer one, and only the latter stay
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,26 +35,84 @@ from pitwall.plans.warehouse import materialize
 #: Distinct edges that a task counts up before it hands them on.
 HELD = 500_000
 
+#: Places of the table of word counts, and words whose place a Python worker remembers.
+PLACES, CACHED_WORDS = 1 << 23, 300_000
+#: Stands for a rare word where it starts an edge; no word holds a tab.
+RARE = b"\t"
+
 _pieces = re.compile(rb"[.,;:!?\n\x0b\x0c\r]").split
 
 
-def text_edges(text: str, longest: int) -> Iterator[bytes]:
-    """The ``longest`` words from each word of a text on, joined by spaces; words past the end of a piece are empty.
+def text_pieces(text: str) -> Iterator[list[bytes]]:
+    """The words of each piece of a text, with the letters A to Z lower-cased; spaces and tabs separate words."""
+    return map(bytes.split, _pieces(text.encode("utf-8", "surrogatepass").lower()))
 
-    The letters A to Z are lower-cased; words are what spaces and tabs separate.
-    """
-    for piece in _pieces(text.encode("utf-8", "surrogatepass").lower()):
-        words = piece.split()
-        if words:
-            padded = words + [b""] * (longest - 1)
-            yield from map(b" ".join, zip(*[padded[i : i + len(words)] for i in range(longest)]))
 
+def _place(word: bytes) -> int:
+    return zlib.crc32(word) % PLACES
+
+
+class Frequent(dict):
+    """Whether a word may be frequent."""
+
+    def __init__(self, places: np.ndarray):
+        super().__init__()
+        self.places = places
 
-def count_edges(docs: DataFrame, longest: int, lang_col: str, text_col: str) -> DataFrame:
+    def __missing__(self, word: bytes) -> bool:
+        found = bool(self.places[_place(word)])
+        if len(self) < CACHED_WORDS:
+            self[word] = found
+        return found
+
+
+def frequent_places(docs: DataFrame, min_count: int, text_col: str) -> np.ndarray:
+    """For each place of the table, whether its words occur ``min_count`` times together in all texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(PLACES, np.int64)
+        for _, texts in text_slices(batches):
+            words: Counter = Counter()
+            for text in texts:
+                for piece in text_pieces(text):
+                    words.update(piece)
+            np.add.at(held, np.fromiter(map(_place, words), np.int64, len(words)), np.fromiter(words.values(), np.int64, len(words)))
+        used = np.flatnonzero(held)
+        for start in range(0, len(used), 100_000):
+            part = used[start : start + 100_000]
+            yield pa.record_batch([pa.array(part), pa.array(held[part])], ["place", "n"])
+
+    totals = docs.select(text_col).mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    places = np.zeros(PLACES, bool)
+    places[totals.where(F.col("n") >= min_count).select("place").toArrow().column(0).to_numpy()] = True
+    return places
+
+
+def text_edges(text: str, longest: int, frequent: Mapping[bytes, bool]) -> Iterator[bytes]:
+    """For each word of a text, the ``longest`` words from it on, joined by spaces.
+
+    Words past the end of a piece, and those from a rare word on, are empty.
+    """
+    padding = [b""] * (longest - 1)
+    rare = b" ".join([RARE, *padding])
+    for words in text_pieces(text):
+        start = 0
+        for end in [*[i for i, word in enumerate(words) if not frequent[word]], len(words)]:
+            if end > start:
+                run = words[start:end] + padding
+                yield from map(b" ".join, zip(*[run[i : i + end - start] for i in range(longest)]))
+            if end < len(words):
+                yield rare
+            start = end + 1
+
+
+def count_edges(docs: DataFrame, longest: int, min_count: int, lang_col: str, text_col: str) -> DataFrame:
     """(lang, node, next, weight): every edge of the texts' graphs; ``node`` has all words but the last, ``next``."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_places(docs, min_count, text_col))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, Counter] = defaultdict(Counter)
+        frequent = Frequent(shared.value)
 
         def counted() -> Iterator[pa.RecordBatch]:
             for lang, edges in held.items():
@@ -57,7 +122,7 @@ def count_edges(docs: DataFrame, longest: int, lang_col: str, text_col: str) ->
 
         for part, texts in text_slices(batches):
             for lang, text in zip(part.column(0).to_pylist(), texts):
-                held[lang].update(text_edges(text, longest))
+                held[lang].update(text_edges(text, longest, frequent))
             if sum(map(len, held.values())) > HELD:
                 yield from counted()
         yield from counted()
@@ -123,7 +188,7 @@ def mine_phrases(
     """
     if longest < 2:
         raise ValueError("phrases have at least two words")
-    grams = frequent_grams(count_edges(docs, longest, lang_col, text_col), longest, min_count)
+    grams = frequent_grams(count_edges(docs, longest, min_count, lang_col, text_col), longest, min_count)
     phrases = _without_parts_of_paths(grams.where(F.contains("gram", F.lit(" "))), longest, share)
     words = F.split("gram", " ")
     cuts = phrases.select("lang", "gram", "a", words.alias("__words"), F.explode(F.sequence(F.lit(1), F.size(words) - 1)).alias("__cut")).select(
