@@ -515,6 +515,11 @@ def race_weekend_control(spark: SparkSession, folder: str) -> DataFrame:
     return studies.race_weekend_control(rebased_price_series(spark, folder), _requests(spark, folder))
 
 
+def championship_track(spark: SparkSession, folder: str) -> DataFrame:
+    """Championship points of every team after each round, next to its sponsors' value."""
+    return studies.championship_track(payloads.scan_points(_latest(spark, folder)), ticker_variation(spark, folder))
+
+
 def sponsor_list_review(spark: SparkSession, folder: str) -> DataFrame:
     """The sponsor list with the team each entry most likely means and its ticker's last bar."""
     inp = _inputs(spark, folder)

@@ -111,6 +111,32 @@ def race_weekend_control(series: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def championship_track(points: DataFrame, mart: DataFrame) -> DataFrame:
+    """Each team's championship points after every round, next to what its sponsors' shares made over the races.
+
+    ``points`` has one row for each result entry.  A team has a row from its first
+    entry of the season on.  ``sponsors_value`` starts each season at 100 and
+    follows the mean change of the team's sponsors over each race; a race without
+    one leaves it as it is.
+    """
+    season = ["series", "season"]
+    scored = points.groupBy(*season, "round", "constructor").agg(F.sum("points").alias("scored"))
+    first = scored.groupBy(*season, "constructor").agg(F.min("round").alias("first"))
+    grid = scored.select(*season, "round").distinct().join(first, season).where(F.col("round") >= F.col("first")).drop("first")
+    changes = mart.groupBy(*season, "round", "constructor").agg(F.avg("price_change_pct").alias("sponsors_pct"))
+    keys = [*season, "round", "constructor"]
+    # A window holds one team's rounds of a season, or one round's teams.
+    so_far = Window.partitionBy(*season, "constructor").orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
+    tracked = grid.join(scored, keys, "left").join(changes, keys, "left").select(
+        *keys,
+        F.sum(F.coalesce("scored", F.lit(0.0))).over(so_far).alias("points"),
+        "sponsors_pct",
+        (100 * F.product(1 + F.coalesce("sponsors_pct", F.lit(0.0)) / 100).over(so_far)).alias("sponsors_value"),
+    )
+    standing = F.rank().over(Window.partitionBy(*season, "round").orderBy(F.desc("points")))
+    return tracked.select(*keys, "points", standing.alias("standing"), "sponsors_pct", "sponsors_value")
+
+
 def _bare(name: str) -> Column:
     return F.regexp_replace(F.lower(name), r"(?U)^\s+|\s+$", "")
 

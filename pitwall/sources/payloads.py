@@ -166,6 +166,26 @@ def scan_results(latest: DataFrame) -> DataFrame:
     )
 
 
+def scan_points(latest: DataFrame) -> DataFrame:
+    """The championship points of each result entry of the chosen results bodies, one row per entry.
+
+    ``season`` and ``round`` are integers; races where either does not parse are
+    left out, as are entries without a team id.  Points that are missing or no
+    finite number count zero.
+    """
+    el, entry = F.col("el"), F.col("entry")
+    number = _field(entry, "$.points").try_cast("double")
+    points = F.when(F.abs(number) < float("inf"), number)
+    races = _elements(latest, "results").select(
+        "series",
+        dates.parse_int(_field(el, "$.season")).alias("season"),
+        dates.parse_int(_field(el, "$.round")).alias("round"),
+        F.explode(F.try_variant_get(el, "$.Results", "array<variant>")).alias("entry"),
+    )
+    entries = races.select("series", "season", "round", _field(entry, "$.Constructor.constructorId").alias("constructor"), F.coalesce(points, F.lit(0.0)).alias("points"))
+    return entries.where(F.col("season").isNotNull() & F.col("round").isNotNull() & F.col("constructor").isNotNull())
+
+
 def scan_constructors(latest: DataFrame) -> DataFrame:
     """The teams of each season from the chosen team-list bodies; repeats kept."""
     el = F.col("el")

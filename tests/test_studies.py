@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 
 from pitwall import schemas
 from pitwall.plans import studies
+from pitwall.sources import payloads
 
 RACE = dt.date(2026, 3, 8)
 
@@ -75,3 +77,25 @@ def test_sponsor_entries_name_the_closest_team(spark):
         ("Team C", "A", None, 1, day(10), 0),
         ("Haas", "NEVER", "Haas", 0, None, 1),
     }
+
+
+def test_points_and_sponsor_value_add_up_over_a_season(spark):
+    entries = {1: [("a", "25"), ("a", "0.5"), ("b", "18"), (None, "99")], 2: [("b", "7.5"), ("c", None)], 3: [("a", "NaN"), ("c", "x")]}
+    bodies = [
+        (r, "s", "results", 2026, r, None, json.dumps({"MRData": {"RaceTable": {"Races": [{"season": "2026", "round": str(r), "Results": [{"points": p, "Constructor": {"constructorId": c}} for c, p in found]}]}}}))
+        for r, found in entries.items()
+    ]
+    latest = spark.createDataFrame(bodies, "response_id long, series string, endpoint string, season int, round int, fetched_at timestamp, body string")
+    changes = [(1, "a", 10.0), (1, "a", 30.0), (1, "b", None), (3, "a", -50.0), (3, "b", 10.0)]
+    mart = spark.createDataFrame([("s", 2026, r, c, p) for r, c, p in changes], "series string, season int, round int, constructor string, price_change_pct double")
+    found = {(r["round"], r.constructor): (r.points, r.standing, r.sponsors_pct, r.sponsors_value) for r in studies.championship_track(payloads.scan_points(latest), mart).collect()}
+    assert found == {
+        (1, "a"): (25.5, 1, 20.0, pytest.approx(120.0)),
+        (1, "b"): (18.0, 2, None, 100.0),
+        (2, "a"): (25.5, 1, None, pytest.approx(120.0)),
+        (2, "b"): (25.5, 1, None, 100.0),
+        (2, "c"): (0.0, 3, None, 100.0),
+        (3, "a"): (25.5, 1, -50.0, pytest.approx(60.0)),
+        (3, "b"): (25.5, 1, 10.0, pytest.approx(110.0)),
+        (3, "c"): (0.0, 3, None, 100.0),
+    }
