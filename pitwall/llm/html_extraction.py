@@ -13,6 +13,7 @@ too few different pages are read without a wrapper.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -40,6 +41,8 @@ _MARKS = re.compile(
     r"|signup|login|share|sharing|social|related|recommended|pagination|pager|toolbar|skip-link)(?:$|[\s_-]|\d)",
     re.IGNORECASE,
 ).search
+#: Class and id words that only tell of a layout, or that name the heading of an article.
+_HARMLESS = re.compile(r"(?<!\S)(?:(?:no|not|has|have|with|without|hide|is)[_-]\S+|(?:entry|post|article|story|content|page)[_-]header)(?!\S)", re.IGNORECASE).sub
 #: Elements that a start tag closes when they are still open.
 _CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 _CLOSE_P = set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
@@ -54,11 +57,19 @@ class Node:
     tag: str
     kind: str = ""
     skipped: bool = False
+    #: Skipped for its class or id alone.
+    marked: bool = False
     parts: list = field(default_factory=list)
+    #: A hash of the tags and kinds of the node and all below it, and their number; see :func:`measure`.
+    shape: int = 0
+    size: int = 0
 
     def children(self) -> list[Node]:
         return [p for p in self.parts if isinstance(p, Node)]
 
+    def block_children(self) -> list[Node]:
+        return [c for c in self.children() if c.tag not in _INLINE]
+
 
 class TreeBuilder(HTMLParser):
     """Reads HTML as it comes, closing what authors leave open."""
@@ -90,8 +101,12 @@ class TreeBuilder(HTMLParser):
         kind = " ".join(filter(None, (named.get("class"), named.get("id"))))
         role = (named.get("role") or "").lower()
         hidden = tag in _HIDDEN or "hidden" in named or (named.get("aria-hidden") or "").lower() == "true" or "display:none" in (named.get("style") or "").replace(" ", "").lower()
-        marked = tag not in ("html", "body", "article", "main") and bool(_MARKS(kind))
-        node = Node(tag, kind, hidden or tag in _FRAME or role in _ROLES or marked)
+        marked = tag not in ("html", "body", "article", "main") and bool(_MARKS(_HARMLESS("", kind)))
+        if tag == "main":
+            # What holds the main part of a page isn't a menu or advert, whatever its class says.
+            for outer in self.open:
+                outer.skipped = outer.skipped and not outer.marked
+        node = Node(tag, kind, hidden or tag in _FRAME or role in _ROLES or marked, marked and not (hidden or tag in _FRAME or role in _ROLES))
         self.open[-1].parts.append(node)
         if tag not in _VOID:
             self.open.append(node)
@@ -144,21 +159,63 @@ def blocks(node: Node, path: str = "") -> Iterator[tuple[str, str]]:
 
 def own_text(node: Node) -> str:
     """The text of a node and its inline elements."""
-    texts = [p if isinstance(p, str) else own_text(p) if p.tag in _INLINE else " " for p in node.parts]
+    texts, todo = [], [*reversed(node.parts)]
+    while todo:
+        part = todo.pop()
+        if isinstance(part, str):
+            texts.append(part)
+        elif part.tag in _INLINE:
+            todo += reversed(part.parts)
+        else:
+            texts.append(" ")
     return _SPACE.sub(" ", "".join(texts)).strip()
 
 
+def measure(root: Node) -> None:
+    """Set shape and size of a node and all below it."""
+    order = [root]
+    for node in order:
+        order += node.block_children()
+    for node in reversed(order):
+        inner = node.block_children()
+        node.shape = hash((node.tag, node.kind, *[c.shape for c in inner]))
+        node.size = 1 + sum(c.size for c in inner)
+
+
 def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the size of the largest matching of two trees, and its node pairs."""
+    """Simple tree matching: the size of the largest matching of two trees, and its node pairs.
+
+    Trees of one shape match as a whole, so long tables of like rows take time in
+    proportion to their length.
+    """
+    for node in (a, b):
+        if not node.size:
+            measure(node)
     if (a.tag, a.kind) != (b.tag, b.kind):
         return 0, []
-    left, right = ([c for c in n.children() if c.tag not in _INLINE] for n in (a, b))
+    if a.shape == b.shape:
+        matched = [(a, b)]
+        for x, y in matched:
+            matched += zip(x.block_children(), y.block_children())
+        return a.size, matched
+    left, right = a.block_children(), b.block_children()
+    size, matched = 1, [(a, b)]
+    # Children of one shape at the start and at the end always belong to a largest matching.
+    start = 0
+    while start < min(len(left), len(right)) and left[start].shape == right[start].shape:
+        start += 1
+    end = 0
+    while end < min(len(left), len(right)) - start and left[-1 - end].shape == right[-1 - end].shape:
+        end += 1
+    for x, y in [*zip(left[:start], right[:start]), *zip(left[len(left) - end :], right[len(right) - end :])]:
+        size += x.size
+        matched += align(x, y)[1]
+    left, right = left[start : len(left) - end], right[start : len(right) - end]
     pairs = {(i, j): align(x, y) for i, x in enumerate(left) for j, y in enumerate(right) if (x.tag, x.kind) == (y.tag, y.kind)}
     best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i in range(1, len(left) + 1):
         for j in range(1, len(right) + 1):
             best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + pairs.get((i - 1, j - 1), (0, []))[0])
-    matched = [(a, b)]
     i, j = len(left), len(right)
     while i and j:
         if best[i][j] == best[i - 1][j]:
@@ -168,7 +225,7 @@ def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
         else:
             i, j = i - 1, j - 1
             matched += pairs[i, j][1]
-    return best[-1][-1] + 1, matched
+    return size + best[-1][-1], matched
 
 
 def _mark(path: str, text: str) -> int:
@@ -180,6 +237,8 @@ def wrapper(pages: list[str]) -> list[int]:
     trees = [parse(p) for p in pages]
     if len(trees) < LEAST_ALIGNED:
         return []
+    # Aligning goes as deep as the pages do; Python keeps its own frames on the heap.
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 1000 + max(p.count("<") for p in pages)))
     constant: set[int] | None = None
     for other in trees[1:]:
         same = {id(x) for x, y in align(trees[0], other)[1] if (text := own_text(x)) and text == own_text(y)}

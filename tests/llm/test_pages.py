@@ -37,3 +37,16 @@ def test_every_row_gets_a_text(spark):
     texts = {r.page_id: r.text for r in found}
     assert texts[0].startswith("Title 0") and texts[6].startswith("Our motto") and texts[7] == texts[8] == ""
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+def test_layout_words_dont_hide_the_article():
+    for opening in ('<div class="no-sidebar">', '<div class="has-header layout">', '<div class="page without-menu">', '<div class="widget"><main>'):
+        assert extract(f'<body><div class="sidebar">menu</div>{opening}<header class="entry-header"><h1>Title</h1></header><p>words</body>') == "Title words"
+    assert extract('<body><div class="no-sidebar"><div class="sidebar left">menu</div><p>words</div></body>') == "words"
+
+
+def test_deep_and_long_pages_are_aligned():
+    deep = ["<body><nav>menu</nav>" + "<div>" * 3000 + f"text {i}" + "<p>x" * i for i in range(3)]
+    long = [f"<body><h1>site</h1><table>{'<tr><td>a<td>b' * (10_000 + i)}</table><p>text {i}" for i in range(3)]
+    for pages in (deep, long):
+        assert "text 1" in extract(pages[1], set(wrapper(pages)))
