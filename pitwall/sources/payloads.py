@@ -12,7 +12,10 @@ Bodies are parsed with Spark's ``VARIANT`` type, and every field is read with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import schemas
@@ -37,6 +40,22 @@ def normalized_endpoint(endpoint: Column | str = "endpoint") -> Column:
     return F.lower(F.trim(c))
 
 
+@contextmanager
+def repeated_members(spark: SparkSession) -> Iterator[None]:
+    """Plans made inside read JSON objects that name a member twice; the last value counts, as in other parsers.
+
+    Spark takes the setting over when a plan is made, so the session's own value is
+    put back at once.
+    """
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def is_well_formed_json(body: Column) -> Column:
     """True when ``body`` is exactly one JSON value.
 
@@ -75,7 +94,8 @@ def with_validation(race_payloads: DataFrame) -> DataFrame:
         .when(known & _promised_list(body, ep).isNull(), F.lit(BAD_SHAPE))
         .when(~known, F.lit(BAD_ENDPOINT))
     )
-    return race_payloads.withColumns({"endpoint": ep, "given_endpoint": F.col("endpoint"), "reason": reason})
+    with repeated_members(race_payloads.sparkSession):
+        return race_payloads.withColumns({"endpoint": ep, "given_endpoint": F.col("endpoint"), "reason": reason})
 
 
 def payload_quarantine(race_payloads: DataFrame) -> DataFrame:
@@ -109,11 +129,12 @@ def _elements(latest: DataFrame, endpoint: str) -> DataFrame:
     rows = latest.where(F.col("endpoint") == endpoint)
     if endpoint == "results":
         rows = rows.where(F.col("round").isNotNull())
-    return rows.select(
-        "series",
-        F.col("season").alias("resp_season"),
-        F.explode(_promised_list(F.col("body"), F.lit(endpoint))).alias("el"),
-    )
+    with repeated_members(latest.sparkSession):
+        return rows.select(
+            "series",
+            F.col("season").alias("resp_season"),
+            F.explode(_promised_list(F.col("body"), F.lit(endpoint))).alias("el"),
+        )
 
 
 def _field(el: Column, path: str) -> Column:

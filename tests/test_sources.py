@@ -132,3 +132,14 @@ def test_only_one_whole_json_value_is_well_formed(spark):
     rows = spark.createDataFrame([(b,) for b in good + bad], "body string")
     found = {r.body: r.ok for r in rows.select("body", is_well_formed_json(F.col("body")).alias("ok")).collect()}
     assert [found[b] for b in good + bad] == [True] * len(good) + [False] * len(bad)
+
+
+def test_a_member_named_twice_is_valid_and_its_last_value_counts(spark):
+    race = '{"season": "2026", "season": "2026", "round": "1", "round": "2", "raceName": "Alpha GP", "date": "2026-03-08"}'
+    body = '{"a": 1, "a": 2, "MRData": {"RaceTable": {"Races": [' + race + "]}}}"
+    before = spark.conf.get("spark.sql.variant.allowDuplicateKeys")
+    landed = spark.createDataFrame([(1, "s", "races", 2026, None, dt.datetime(2026, 1, 5, tzinfo=golden.UTC), 200, body)], schemas.RACE_PAYLOADS)
+    assert payloads.payload_quarantine(landed).count() == 0
+    found = payloads.scan_calendar(payloads.latest_payloads(landed)).collect()
+    assert [tuple(r) for r in found] == [("s", 2026, 2, "Alpha GP", dt.date(2026, 3, 8))]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == before
