@@ -8,7 +8,7 @@ get different ones, and whoever has the key can undo it.
 
 Formats and their checks:
 
-* payment cards: 13 to 19 digits, in groups or not, with a valid Luhn digit;
+* payment cards: 13 to 19 digits, in groups or not, with a valid Luhn digit, also between other numbers;
 * social security numbers ``ddd-dd-dddd`` with an area, group and serial that can be issued;
 * phone numbers: an international or bracketed area prefix and 7 to 12 digits in groups;
 * IPv4 addresses with four numbers up to 255;
@@ -19,6 +19,8 @@ Formats and their checks:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +33,11 @@ TOKEN = r"(?<![A-Za-z0-9])(?=[0-9]*[a-fA-F])(?=[a-fA-F]*[0-9])[0-9a-fA-F]{32,}(?
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 DATE = r"(?<![\w/.\-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w/\-]|\.\d)"
 SOCIAL = r"(?<![\w\-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w\-])"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .\-]?(?:\(\d{2,4}\)[ .\-]?)?|\(\d{2,4}\)[ .\-]?|\d{3}[.\-](?=\d{3}[.\-]\d{4}))\d{2,4}(?:[ .\-]?\d{2,4}){1,3}(?!\w)"
-CARD = r"(?<![\w])\d(?:[ \-]?\d){12,18}(?!\w)"
+PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .\-]?(?:\(\d{2,4}\)[ .\-]?)?|\(\d{2,4}\)[ .\-]?|\d{3}[.\-](?=\d{3}[.\-]\d{4}))\d{2,4}(?:[ .\-]?(?!\d{4}[ \-](?:\d{4}[ \-]\d{4}[ \-]\d|\d{6}[ \-]\d{4}))\d{2,4}){1,3}(?!\w)"
+#: A run of numbers with 13 digits or more, up to the next value of another format; :func:`cards` finds the card numbers in it.
+CARD = rf"(?<!\w)(?=\d(?:[ \-]?\d){{12}})\d++(?!\w)(?:[ \-](?!{DATE}|{SOCIAL}|{PHONE}|{ADDRESS})\d++(?!\w))*+"
+#: How card numbers are written, tried in this order at each number of a run.
+CARD_SHAPES = (r"\d{13,19}", r"\d{4}(?:[ \-]\d{4}){3}", r"\d{4}[ \-]\d{6}[ \-]\d{4,5}", r"\d{4}(?:[ \-]\d{4}){3}[ \-]\d{1,3}")
 #: Tried in this order at each place of a text.
 ANY = "|".join((EMAIL, TOKEN, ADDRESS, DATE, SOCIAL, PHONE, CARD))
 
@@ -107,6 +112,47 @@ def card(value: Column, key: str, invert: bool = False) -> Column:
     return F.when(luhn_sum(digits) == 0, _into(value, F.concat(body, check.cast("string")))).otherwise(value)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _card_at(numbers: Column, i: Column) -> Column:
+    """The card number that starts with the number at ``i`` (from 1), of the first shape that has a valid check digit; or null."""
+
+    def search(rest: Column) -> Column:
+        shaped = F.array(*[F.regexp_extract(rest, rf"^[ \-]?{shape}(?!\d)", 0) for shape in CARD_SHAPES])
+        return F.get(F.filter(shaped, lambda c: F.when(c != "", luhn_sum(_digits(c)) == 0).otherwise(False)), F.lit(0))
+
+    return _let(F.array_join(F.slice(numbers, i, 5), ""), search)
+
+
+def cards(run: Column, key: str, invert: bool = False) -> Column:
+    """A run of numbers with every card number in it replaced, from left to right.
+
+    A run without a card number in a usual shape counts as one number in unusual groups.
+    """
+
+    def replace(numbers: Column) -> Column:
+        places = F.transform(numbers, lambda _, i: F.struct((i + 1).alias("at"), _card_at(numbers, i + 1).alias("card")))
+        found = F.filter(places, lambda p: p["card"].isNotNull())
+
+        def step(x: Column, p: Column) -> Column:
+            before = F.array_join(F.slice(numbers, x["next"], p["at"] - x["next"]), "")
+            new = F.struct(
+                F.concat(x["parts"], F.array(before, card(p["card"], key, invert))).alias("parts"),
+                (p["at"] + F.regexp_count(p["card"], F.lit(r"\d+"))).alias("next"),
+            )
+            return F.when(p["at"] >= x["next"], new).otherwise(x)
+
+        start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(1).alias("next"))
+        end = lambda x: F.concat(F.array_join(x["parts"], ""), F.array_join(F.slice(numbers, x["next"], F.size(numbers)), ""))
+        return F.when(F.size(found) > 0, F.aggregate(found, start, step, end))
+
+    whole = F.when(F.length(_digits(run)).between(13, 19), card(run, key, invert)).otherwise(run)
+    return F.coalesce(_let(F.split(run, r"(?=[ \-])"), replace), whole)
+
+
 def phone(value: Column, key: str, invert: bool = False) -> Column:
     """Another number with the same prefix: the last 7 digits change, or all but the first of fewer than 8."""
     digits = _digits(value)
@@ -190,7 +236,7 @@ def pseudonym(value: Column, key: str, invert: bool = False) -> Column:
         .when(value.rlike(rf"^{DATE}$"), date(value, key, invert))
         .when(value.rlike(rf"^{SOCIAL}$"), social(value, key, invert))
         .when(value.rlike(rf"^{PHONE}$"), phone(value, key, invert))
-        .otherwise(card(value, key, invert))
+        .otherwise(cards(value, key, invert))
     )
 
 
@@ -199,7 +245,10 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
 
     The texts between the found values stay as they are, as do null and empty
     texts, all other columns (a column named ``count_col`` is replaced) and
-    repeated rows.  ``invert`` with the same key restores the values.
+    repeated rows; an empty table gives an empty result.  ``invert`` with the same
+    key restores the values.  A card number right after another number of four
+    digits is the exception: one time in ten the two look like a card number
+    themselves once the card's digits have changed, and aren't restored.
     """
     text = F.col(text_col)
     found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
