@@ -1,12 +1,13 @@
 """Quality rules: base limits on text statistics, then robust multivariate outliers.
 
 For each language and source the minimum-covariance-determinant (MCD) estimate
-describes what its usual documents look like: centre and spread of the
-three quarters of the documents that lie closest together.  It starts from
-medians and repeats concentration steps (measure all distances, keep the nearest
-three quarters, estimate again).  Documents too many spreads away, by
-Mahalanobis distance, are rejected.  Every step runs over all documents as
-partial aggregates, so a source of any size is never gathered.
+describes what its usual documents look like: centre and spread of the half of
+the documents that lie closest together, so that up to almost half may be odd.
+From each of three starts, concentration steps (measure all distances, keep the
+nearest half, estimate again) lead to a core; the one with the smallest
+determinant is used.  Documents too many spreads away, by Mahalanobis distance,
+are rejected.  Every step runs over all documents as partial aggregates, so a
+source of any size is never gathered.
 """
 
 from __future__ import annotations
@@ -29,10 +30,13 @@ MOST_REPEATED_PERCENT = 20
 
 #: Each statistic's least spread, so that one that hardly varies in a source doesn't reject small deviations.
 LEAST_SPREAD = {"word_length": 0.1, "symbols": 0.08, "dup_lines": 0.25, "repeats": 0.12}
-#: Sources with fewer documents are estimated together, by language.
-LEAST_DOCUMENTS = 200
-CORE = 0.75
+#: The estimate of a source is averaged with its language's, which weighs as much as this many documents.
+PRIOR_DOCUMENTS = 100
+CORE = 0.5
 STEPS = 4
+#: The nearest part of a normal sample of four statistics has a smaller spread than the whole.  These factors make up
+#: for it: for the nearest half, and for what lies within ``NEAR``, the squared distance of 97.5 % of the sample.
+HALF_FACTOR, NEAR_FACTOR, NEAR = 2.109, 1.0645, 11.143
 #: Squared distance beyond which a document is rejected: four normal statistics exceed it once in 1,000 times.
 LIMIT = 18.5
 
@@ -97,36 +101,82 @@ def _distance() -> Column:
 
 
 def _estimates(moments: DataFrame) -> DataFrame:
-    """(lang, origin, centre, inverse) from (lang, origin, mean, covariance)."""
+    """(lang, origin, start, centre, covariance, inverse, volume) from (lang, origin, start, centre, covariance)."""
     floor = np.diag(np.square(list(LEAST_SPREAD.values())))
+    names = ["lang", "origin", "start", "centre", "covariance"]
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spreads = [np.array(c, float).reshape(floor.shape) for c in batch.column("covariance").to_pylist()]
-            inverse = [np.linalg.inv(s + floor).ravel().tolist() for s in spreads]
-            yield pa.record_batch([*batch.columns[:3], pa.array(inverse, pa.list_(pa.float64()))], ["lang", "origin", "centre", "inverse"])
+            spreads = [np.array(c, float).reshape(floor.shape) + floor for c in batch.column("covariance").to_pylist()]
+            inverse = pa.array([np.linalg.inv(s).ravel().tolist() for s in spreads], pa.list_(pa.float64()))
+            volume = pa.array([float(np.linalg.slogdet(s)[1]) for s in spreads], pa.float64())
+            yield pa.record_batch([*batch.columns, inverse, volume], [*names, "inverse", "volume"])
 
-    return materialize(moments.select("lang", "origin", "mean", "covariance").mapInArrow(invert, "lang string, origin string, centre array<double>, inverse array<double>"))
+    schema = "lang string, origin string, start int, centre array<double>, covariance array<double>, inverse array<double>, volume double"
+    return materialize(moments.select(*names).mapInArrow(invert, schema))
 
 
-def usual_documents(rows: DataFrame) -> DataFrame:
-    """The MCD estimate (lang, origin, centre, inverse) of each group of statistic vectors."""
+def _starts(rows: DataFrame) -> DataFrame:
+    """Three first estimates of each group around its medians.
+
+    Their covariances are those of the statistics taken as independent, of
+    their directions from the centre, and of their values with far ones drawn in.
+    """
     group, names = ["lang", "origin"], list(LEAST_SPREAD)
     k = len(names)
-    middle = materialize(rows.groupBy(*group).agg(F.array(*[F.percentile_approx(c, 0.5) for c in names]).alias("mean")))
-    away = [F.percentile_approx(F.abs(F.col(c) - F.col("mean")[i]), 0.5) * 1.4826 for i, c in enumerate(names)]
-    spread = rows.join(middle, group).groupBy(*group, "mean").agg(F.array(*away).alias("s"))
-    diagonal = F.array(*[F.col("s")[i] ** 2 if i == j else F.lit(0.0) for i in range(k) for j in range(k)])
-    found = _estimates(spread.withColumn("covariance", diagonal))
-    # The nearest part of a normal sample has a smaller spread than the whole; this makes up for it (4 statistics, three quarters).
-    consistent = 1.0 / 0.62
+    middle = materialize(rows.groupBy(*group).agg(F.array(*[F.percentile_approx(c, 0.5) for c in names]).alias("centre")))
+    away = [F.percentile_approx(F.abs(F.col(c) - F.col("centre")[i]), 0.5) * 1.4826 for i, c in enumerate(names)]
+    spread = [F.sqrt(a * a + LEAST_SPREAD[c] ** 2) for a, c in zip(away, names)]
+    scales = materialize(rows.join(middle, group).groupBy(*group, "centre").agg(F.array(*spread).alias("spread")))
+    scaled = rows.join(scales, group).select(*group, "centre", "spread", *[((F.col(c) - F.col("centre")[i]) / F.col("spread")[i]).alias(c) for i, c in enumerate(names)])
+    length = F.greatest(sum((F.col(c) ** 2 for c in names), F.lit(0.0)), F.lit(1e-12))
+    pairs = [(i, j) for i in range(k) for j in range(k)]
+    values = {
+        0: [F.lit(float(i == j)) for i, j in pairs],
+        1: [k * F.avg(F.col(names[i]) * F.col(names[j]) / length) for i, j in pairs],
+        2: [F.avg(F.tanh(names[i]) * F.tanh(names[j])) for i, j in pairs],
+    }
+    found = scaled.groupBy(*group, "centre", "spread").agg(*[F.array(*v).alias(f"c{start}") for start, v in values.items()])
+    real = [F.array(*[F.col(f"c{s}")[i * k + j] * F.col("spread")[i] * F.col("spread")[j] for i, j in pairs]) for s in values]
+    starts = F.explode(F.array(*[F.struct(F.lit(s).alias("start"), c.alias("covariance")) for s, c in enumerate(real)]))
+    return _estimates(found.select(*group, "centre", starts.alias("s")).select(*group, "s.start", "centre", "s.covariance"))
+
+
+def _moments(factor: float, near: Column) -> list[Column]:
+    """Aggregates for the centre and the covariance of the rows that are ``near``."""
+    some = [F.when(near, F.col(c)) for c in LEAST_SPREAD]
+    return [F.array(*map(F.avg, some)).alias("centre"), F.array(*[F.covar_pop(a, b) * factor for a in some for b in some]).alias("covariance")]
+
+
+def usual_documents(rows: DataFrame) -> DataFrame:
+    """The MCD estimate (lang, origin, centre, covariance, n) of each group (lang, origin) of statistic vectors."""
+    group = ["lang", "origin"]
+    found = _starts(rows)
     for _ in range(STEPS):
-        measured = rows.join(found, group).withColumn("distance", _distance())
-        core = materialize(measured.groupBy(*group).agg(F.percentile_approx("distance", CORE).alias("reach")))
-        near = measured.join(core, group).where("distance <= reach")
-        covariance = [F.covar_pop(a, b) * consistent for a in names for b in names]
-        found = _estimates(near.groupBy(*group).agg(F.array(*[F.avg(c) for c in names]).alias("mean"), F.array(*covariance).alias("covariance")))
-    return found
+        measured = rows.join(found, group).withColumn("distance", _distance()).select(*group, "start", "distance", *LEAST_SPREAD)
+        reach = materialize(measured.groupBy(*group, "start").agg(F.percentile_approx("distance", CORE).alias("reach")))
+        near = measured.join(reach, [*group, "start"])
+        found = _estimates(near.groupBy(*group, "start").agg(*_moments(HALF_FACTOR, F.col("distance") <= F.col("reach"))))
+    best = found.groupBy(*group).agg(F.min_by(F.struct("centre", "inverse"), F.struct("volume", "start")).alias("best")).select(*group, "best.*")
+    measured = rows.join(best, group).withColumn("distance", _distance()).drop("centre")
+    # The core alone wastes half of the usual documents; all that are near it give the final estimate.
+    return materialize(measured.groupBy(*group).agg(*_moments(NEAR_FACTOR, F.col("distance") <= NEAR), F.count(F.lit(1)).alias("n")))
+
+
+def _judges(rows: DataFrame) -> DataFrame:
+    """(lang, source, centre, inverse) for each source of ``rows``: its own estimate averaged with its language's."""
+    origins = F.explode(F.array(F.lit(""), F.concat(F.lit("="), "source")))
+    found = usual_documents(rows.select("lang", origins.alias("origin"), *LEAST_SPREAD))
+    own = found.where("origin <> ''")
+    whole = found.where("origin = ''").select("lang", F.col("centre").alias("lang_centre"), F.col("covariance").alias("lang_covariance"))
+    weight = F.col("n") / (F.col("n") + PRIOR_DOCUMENTS)
+    mixed = own.join(whole, "lang").select(
+        "lang",
+        "origin",
+        F.lit(0).alias("start"),
+        *[F.transform(F.arrays_zip(F.col(c).alias("a"), F.col(f"lang_{c}").alias("b")), lambda p: weight * p["a"] + (1 - weight) * p["b"]).alias(c) for c in ("centre", "covariance")],
+    )
+    return _estimates(mixed).select("lang", F.expr("substring(origin, 2)").alias("source"), "centre", "inverse")
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
@@ -135,18 +185,15 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     ``base_failed``: fewer than 10 words, or over 20 % of the words in repeated
     windows; so null and empty texts fail.  ``distance`` (null if it failed) is
     the squared distance from the usual documents of the row's language and
-    source; ``kept`` is false beyond ``LIMIT``.  A null language or source counts
+    source (in a small source, those of its language count as well); ``kept`` is
+    false beyond ``LIMIT``.  A null language or source counts
     as one of its own.  Repeated rows and rows without an id are judged like any
     other; other columns are ignored; an empty table gives an empty result.
     """
     counted = statistics(docs, id_col, text_col, lang_col, source_col)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     stored = materialize(counted.select("*", failed.alias("base_failed"), *_vector()))
-    sizes = stored.where("not base_failed").groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    large = materialize(sizes.where(F.col("n") >= LEAST_DOCUMENTS).select("lang", "source", F.col("source").alias("own")))
-    grouped = stored.join(large, ["lang", "source"], "left").withColumn("origin", F.coalesce(F.concat(F.lit("="), "own"), F.lit("")))
-    passed = grouped.where("not base_failed").select("lang", "origin", *LEAST_SPREAD)
-    judged = grouped.join(usual_documents(passed), ["lang", "origin"], "left")
+    judged = stored.join(_judges(stored.where("not base_failed")), ["lang", "source"], "left")
     distance = F.when(~F.col("base_failed"), _distance())
     return judged.select(F.col("id").alias(id_col), *_COUNTS, "base_failed", distance.alias("distance")).withColumn(
         "kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= LIMIT)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +83,38 @@ def test_quality_rejects_what_differs_from_its_source(spark, vocabulary, docs, n
     assert quality.judge(docs).count() == docs.count() and quality.judge(no_docs).count() == 0
 
 
+def test_quality_rejects_a_large_group_of_poor_documents(spark, vocabulary):
+    rng = random.Random(10)
+    write = lambda poor: " ".join(rng.choice(vocabulary) + "##" * (poor and rng.random() < 0.6) for _ in range(rng.randint(30, 200)))
+    # A third of the first source is poor; the two others are alike, but for one document.
+    sizes = {"s": 300, "t": 199, "u": 200}
+    rows = [(1000 * k + i, write(k == 0 and i % 3 == 0), "en", source) for k, (source, n) in enumerate(sizes.items()) for i in range(n)]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    kept = Counter(("stu"[r.doc_id // 1000], r.doc_id < 1000 and r.doc_id % 3 == 0) for r in judged.where("kept").collect())
+    assert kept["s", True] == 0 and kept["s", False] >= 198
+    assert kept["t", False] >= 196 and kept["u", False] >= 197
+
+
+def test_quality_estimate_equals_an_exhaustive_search(spark):
+    rng = np.random.default_rng(11)
+    floor = np.diag(np.square(list(quality.LEAST_SPREAD.values())))
+    spread = lambda some: np.cov(some.T, bias=True)
+    volume = lambda some: np.linalg.det(quality.HALF_FACTOR * spread(some) + floor)
+    # Half of each group lies together; of the rest, some are scattered and some lie together elsewhere.
+    groups = {f"g{g}": np.vstack([rng.normal(0, 0.3, (7, 4)), rng.normal(0, 4, (3, 4)), rng.normal(9, 0.3, (4, 4))]) for g in range(5)}
+    rows = [(name, "", *map(float, p)) for name, points in groups.items() for p in points]
+    found = quality.usual_documents(spark.createDataFrame(rows, "lang string, origin string, " + ", ".join(f"{c} double" for c in quality.LEAST_SPREAD)))
+    estimates = {r.lang: r for r in found.collect()}
+    assert set(estimates) == set(groups)
+    for name, points in groups.items():
+        core = min((points[list(c)] for c in combinations(range(14), 7)), key=volume)
+        away = points - core.mean(axis=0)
+        distance = np.einsum("ij,jk,ik->i", away, np.linalg.inv(quality.HALF_FACTOR * spread(core) + floor), away)
+        near = points[distance <= quality.NEAR]
+        assert np.allclose(estimates[name].centre, near.mean(axis=0))
+        assert np.allclose(np.reshape(estimates[name].covariance, (4, 4)), quality.NEAR_FACTOR * spread(near))
+
+
 def test_toxicity_learns_pairs_of_neutral_words(spark, vocabulary, docs, no_docs):
     rng = random.Random(4)
     # Made up for the test: the words of a pair are each as frequent in clean as in toxic texts; only together they are toxic.
@@ -211,6 +245,28 @@ def test_pseudonyms_keep_formats_and_can_be_undone(spark, docs, no_docs):
     assert found[0].text[2:18] == found[1].text[2:21].replace(" ", "")
     back = pseudonyms.pseudonymize(after, "k", invert=True).select("doc_id", "text")
     assert sorted(back.collect(), key=str) == sorted(before.collect(), key=str)
+    assert pseudonyms.pseudonymize(docs, "k").columns == docs.columns and pseudonyms.pseudonymize(no_docs, "k").count() == 0
     numbers = spark.range(1000).select(pseudonyms.permute_digits(F.lpad(F.col("id").cast("string"), 3, "0"), "k", "t").alias("n"))
     assert numbers.distinct().count() == 1000 and numbers.where("length(n) <> 3").count() == 0
-    assert pseudonyms.pseudonymize(docs, "k").columns == docs.columns and pseudonyms.pseudonymize(no_docs, "k").count() == 0
+
+
+def test_card_numbers_are_found_between_other_numbers(spark):
+    # All card numbers here are made up for the test.
+    plain, grouped, short = "4785380592391139", "4785 3805 9239 1139", "3782 822463 10005"
+    around = ["{} 12/27", "{} 12/27 123", "order 17 {}", "17 {} 12", "{} 2024-05-01", "3 {}th {}", "{} {}", "tel. 202-555-0143 {}", "2024 {}", "{}-1", "x{}; {} 7"]
+    rows = [(i * 10 + j, a.replace("{}", c)) for i, a in enumerate(around) for j, c in enumerate((plain, grouped, short))]
+    table = " ".join(str(n % 10) for n in range(30_000))
+    before = spark.createDataFrame([*rows, (1000, table), (1001, f"{table} {plain}")], "doc_id long, text string")
+    after = pseudonyms.pseudonymize(before, "k")
+    alone = pseudonyms.pseudonymize(spark.createDataFrame([(0, plain), (1, grouped), (2, short)], "doc_id long, text string"), "k")
+    new = [r.text for r in alone.orderBy("doc_id").collect()]
+    found = {r.doc_id: r.text for r in after.collect()}
+    for i, a in enumerate(around):
+        for j, old in enumerate((plain, grouped, short)):
+            text = found[i * 10 + j]
+            # Digits that touch a letter are part of a word, so those stay.
+            assert text.count(new[j]) == a.count("{}") - a.count("{}th") - a.count("x{}"), (a, old, text)
+    assert found[1000] == table and found[1001] == f"{table} {new[0]}"
+    assert "2024-05-01" not in found[40] and "202-555-0143" not in found[70]
+    back = pseudonyms.pseudonymize(after, "k", invert=True)
+    assert {r.doc_id: r.text for r in back.where("doc_id not between 80 and 89").collect()} == {r.doc_id: r.text for r in before.where("doc_id not between 80 and 89").collect()}
