@@ -210,16 +210,18 @@ def pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
     return rows.mapInArrow(cut, _PIECES + ", ids binary" * with_ids)
 
 
-def pack(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Place every piece of every document in a sequence of at most ``capacity`` tokens.
 
-    Returns id_col, piece, start, length, ids_crc32, sequence_id and offset.
+    Returns id_col, piece, start, length, ids_crc32, sequence_id and offset;
+    with ``with_ids`` also the piece's token ids before sequence_id, as binary
+    little-endian unsigned 32-bit numbers.
     Null and empty texts are one end-of-document token.  A text longer than
     ``capacity`` is cut into full pieces and a rest; no other is cut.  Repeated
     rows and rows without an id are packed like any other; other columns are
     ignored; an empty table gives an empty result.
     """
-    cut = materialize(pieces(docs, tokenizer_json, id_col, text_col, capacity))
+    cut = materialize(pieces(docs, tokenizer_json, id_col, text_col, capacity, with_ids))
     counts = cut.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()  # at most ``capacity`` rows
     runs = docs.sparkSession.sparkContext.broadcast(plan([(r["length"], r["n"]) for r in counts], capacity))
     placed = number_rows(cut, [F.desc("length"), F.col("id"), F.col("piece")], "place")
@@ -231,9 +233,9 @@ def pack(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col:
             run = np.searchsorted(first, place, side="right") - 1
             into, nth = np.divmod(place - first[run], each[run])
             columns = [pa.array(sequence[run] + into), pa.array(offset[run] + nth * length[run])]
-            yield pa.record_batch([*batch.columns[:5], *columns], [*batch.schema.names[:5], "sequence_id", "offset"])
+            yield pa.record_batch([*batch.columns[:-1], *columns], [*batch.schema.names[:-1], "sequence_id", "offset"])
 
-    packed = placed.select("id", "piece", "start", "length", "ids_crc32", "place").mapInArrow(assign, _PIECES + ", sequence_id long, offset long")
+    packed = placed.select(*cut.columns, "place").mapInArrow(assign, _PIECES + ", ids binary" * with_ids + ", sequence_id long, offset long")
     return packed.withColumnRenamed("id", id_col)
 
 
