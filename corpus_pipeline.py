@@ -39,8 +39,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Places of the documents' pieces in training sequences."""
-    return packing.pack(docs, queries.tokenizer_file("word_bpe_49k.json"))
+    """The documents' pieces with their token ids and places: a sequence is the ids of its pieces in order of offset."""
+    return packing.pack(docs, queries.tokenizer_file("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
