@@ -157,7 +157,7 @@ def usual_documents(rows: DataFrame) -> DataFrame:
         reach = materialize(measured.groupBy(*group, "start").agg(F.percentile_approx("distance", CORE).alias("reach")))
         near = measured.join(reach, [*group, "start"])
         found = _estimates(near.groupBy(*group, "start").agg(*_moments(HALF_FACTOR, F.col("distance") <= F.col("reach"))))
-    best = found.groupBy(*group).agg(F.min_by(F.struct("centre", "inverse"), F.struct("volume", "start")).alias("best")).select(*group, "best.*")
+    best = materialize(found.groupBy(*group).agg(F.min_by(F.struct("centre", "inverse"), F.struct("volume", "start")).alias("best")).select(*group, "best.*"))
     measured = rows.join(best, group).withColumn("distance", _distance()).drop("centre")
     # The core alone wastes half of the usual documents; all that are near it give the final estimate.
     return materialize(measured.groupBy(*group).agg(*_moments(NEAR_FACTOR, F.col("distance") <= NEAR), F.count(F.lit(1)).alias("n")))
