@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
@@ -42,13 +42,13 @@ CARD_SHAPES = (r"\d{13,19}", r"\d{4}(?:[ \-]\d{4}){3}", r"\d{4}[ \-]\d{6}[ \-]\d
 ANY = "|".join((EMAIL, TOKEN, ADDRESS, DATE, SOCIAL, PHONE, CARD))
 
 
-def _drawn(key: str, kind: str, index: Column, value: Column, size: Column) -> Column:
+def _drawn(key: str | Column, kind: str, index: Column, value: Column, size: Column) -> Column:
     """A keyed pseudo-random number below ``size``, from 52 bits of SHA-256."""
     mac = F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), index.cast("string"), value.cast("string"), size.cast("string"), F.lit(key)), 256)
     return F.conv(F.substring(mac, 1, 13), 16, 10).cast("long") % size
 
 
-def permute(value: Column, low: Column, high: Column, key: str, kind: str, invert: bool = False) -> Column:
+def permute(value: Column, low: Column, high: Column, key: str | Column, kind: str, invert: bool = False) -> Column:
     """Permute 0 <= value < low * high with a Feistel network over (value / low, value % low).
 
     Even rounds add to the high part what the low part draws, odd rounds the other way round.
@@ -66,7 +66,7 @@ def permute(value: Column, low: Column, high: Column, key: str, kind: str, inver
     return F.aggregate(rounds, start, turn, lambda x: x["a"] * low + x["b"])
 
 
-def permute_digits(digits: Column, key: str, kind: str, invert: bool = False) -> Column:
+def permute_digits(digits: Column, key: str | Column, kind: str, invert: bool = False) -> Column:
     """Permute the strings of 2 to 18 digits of one length among themselves."""
     n = F.length(digits)
     half = F.floor(n / 2).cast("int")
@@ -104,7 +104,7 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(_chars(F.reverse(digits)), start, add, lambda x: x["sum"] % 10)
 
 
-def card(value: Column, key: str, invert: bool = False) -> Column:
+def card(value: Column, key: str | Column, invert: bool = False) -> Column:
     """Another valid card number with the same first digit and grouping; an invalid one stays."""
     digits = _digits(value)
     body = F.concat(F.substring(digits, 1, 1), permute_digits(digits.substr(F.lit(2), F.length(digits) - 2), key, "card", invert))
@@ -127,7 +127,7 @@ def _card_at(numbers: Column, i: Column) -> Column:
     return _let(F.array_join(F.slice(numbers, i, 5), ""), search)
 
 
-def cards(run: Column, key: str, invert: bool = False) -> Column:
+def cards(run: Column, key: str | Column, invert: bool = False) -> Column:
     """A run of numbers with every card number in it replaced, from left to right.
 
     A run without a card number in a usual shape counts as one number in unusual groups.
@@ -153,7 +153,7 @@ def cards(run: Column, key: str, invert: bool = False) -> Column:
     return F.coalesce(_let(F.split(run, r"(?=[ \-])"), replace), whole)
 
 
-def phone(value: Column, key: str, invert: bool = False) -> Column:
+def phone(value: Column, key: str | Column, invert: bool = False) -> Column:
     """Another number with the same prefix: the last 7 digits change, or all but the first of fewer than 8."""
     digits = _digits(value)
     n = F.length(digits)
@@ -161,7 +161,7 @@ def phone(value: Column, key: str, invert: bool = False) -> Column:
     return _into(value, F.concat(F.substring(digits, F.lit(1), kept), permute_digits(digits.substr(kept + 1, n - kept), key, "phone", invert)))
 
 
-def social(value: Column, key: str, invert: bool = False) -> Column:
+def social(value: Column, key: str | Column, invert: bool = False) -> Column:
     """Another number of the same area: group 01-99 and serial 0001-9999 change."""
     digits = _digits(value)
     rest = (F.substring(digits, 4, 2).cast("long") - 1) * 9999 + F.substring(digits, 6, 4).cast("long") - 1
@@ -170,14 +170,14 @@ def social(value: Column, key: str, invert: bool = False) -> Column:
     return F.concat(F.substring(value, 1, 4), F.lpad(group.cast("string"), 2, "0"), F.lit("-"), F.lpad(serial.cast("string"), 4, "0"))
 
 
-def address(value: Column, key: str, invert: bool = False) -> Column:
+def address(value: Column, key: str | Column, invert: bool = False) -> Column:
     """Another IPv4 address."""
     number = F.aggregate(F.split(value, r"\."), F.lit(0).cast("long"), lambda x, p: x * 256 + p.cast("long"))
     new = permute(number, F.lit(65536), F.lit(65536), key, "address", invert)
     return F.concat_ws(".", *[F.shiftrightunsigned(new, s).bitwiseAND(F.lit(255).cast("long")).cast("string") for s in (24, 16, 8, 0)])
 
 
-def date(value: Column, key: str, invert: bool = False) -> Column:
+def date(value: Column, key: str | Column, invert: bool = False) -> Column:
     """Another date in the same notation; a date that doesn't exist or lies outside the period stays."""
     notation = F.when(value.rlike(r"^\d{4}-"), "yyyy-MM-dd").when(value.rlike(r"^\d{4}/"), "yyyy/MM/dd").when(value.contains("."), "dd.MM.yyyy").otherwise("MM/dd/yyyy")
     first = F.when(notation.startswith("yyyy"), 1).otherwise(7)
@@ -190,7 +190,7 @@ def date(value: Column, key: str, invert: bool = False) -> Column:
     return F.when(number.between(0, DAYS - 1), shown).otherwise(value)
 
 
-def letters(value: Column, alphabet: str, key: str, kind: str, invert: bool = False) -> Column:
+def letters(value: Column, alphabet: str, key: str | Column, kind: str, invert: bool = False) -> Column:
     """Permute strings over ``alphabet`` of one length, whose other characters stay in place.
 
     A Feistel network over the two halves: each round shifts every letter of one
@@ -216,18 +216,18 @@ def letters(value: Column, alphabet: str, key: str, kind: str, invert: bool = Fa
     return F.aggregate(rounds, start, turn, lambda x: F.concat(x["a"], x["b"]))
 
 
-def email(value: Column, key: str, invert: bool = False) -> Column:
+def email(value: Column, key: str | Column, invert: bool = False) -> Column:
     """Another address at the same domain; letters come out in lower case."""
     name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     return F.concat(letters(F.lower(name), "abcdefghijklmnopqrstuvwxyz0123456789", key, "email", invert), F.lit("@"), domain)
 
 
-def token(value: Column, key: str, invert: bool = False) -> Column:
+def token(value: Column, key: str | Column, invert: bool = False) -> Column:
     """Another hex string of the same length, in lower case."""
     return letters(F.lower(value), "0123456789abcdef", key, "token", invert)
 
 
-def pseudonym(value: Column, key: str, invert: bool = False) -> Column:
+def pseudonym(value: Column, key: str | Column, invert: bool = False) -> Column:
     """The pseudonym of one value that ``ANY`` found."""
     return (
         F.when(value.contains("@"), email(value, key, invert))
@@ -240,20 +240,25 @@ def pseudonym(value: Column, key: str, invert: bool = False) -> Column:
     )
 
 
+def hidden(spark: SparkSession, key: str) -> Column:
+    """The key as a subquery's result, which plans and event logs don't show."""
+    return spark.sql("SELECT key FROM VALUES (:key) AS secrets(key)", args={"key": key}).scalar()
+
+
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: str | None = None, invert: bool = False) -> DataFrame:
     """``docs`` with the personal data in ``text_col`` replaced; ``count_col`` adds how many values changed.
 
     The texts between the found values stay as they are, as do null and empty
     texts, all other columns (a column named ``count_col`` is replaced) and
-    repeated rows; an empty table gives an empty result.  ``invert`` with the same
-    key restores the values.  A card number right after another number of four
+    repeated rows; an empty table gives an empty result.  The key stands in no
+    plan.  ``invert`` with the same key restores the values.  A card number right after another number of four
     digits is the exception: one time in ten the two look like a card number
     themselves once the card's digits have changed, and aren't restored.
     """
     text = F.col(text_col)
     found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
-    out = docs.withColumn("__found", found)
-    out = out.withColumn("__new", F.transform("__found", lambda v: pseudonym(v, key, invert)))
+    out = docs.withColumns({"__found": found, "__key": hidden(docs.sparkSession, key)})
+    out = out.withColumn("__new", F.transform("__found", lambda v: pseudonym(v, F.col("__key"), invert)))
     # The text is what stands between the values (one piece more than values) with the new values put back.
     pieces = F.zip_with(F.split(text, ANY, -1), "__new", lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
     out = out.withColumn("__text", F.when(F.size("__found") > 0, F.array_join(pieces, "")).otherwise(text))

@@ -7,6 +7,9 @@ DataFrame.  Tokenizer files come from the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import secrets
+import warnings
+from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +20,8 @@ from pitwall.llm.rows import read_table
 
 SHARDS = 40
 TOKEN_LIMIT = 512
-#: Pseudonyms are only as secret as this key; a deployment sets its own.
-KEY_VARIABLE, DEFAULT_KEY = "PSEUDONYM_KEY", "not-a-secret"
+#: Pseudonyms are only as secret as the key in this environment variable.
+KEY_VARIABLE = "PSEUDONYM_KEY"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,8 +29,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+@cache
+def _passing_key() -> str:
+    warnings.warn(f"{KEY_VARIABLE} is not set: pseudonyms use a random key, so they can't be undone or linked with those of other runs", stacklevel=3)
+    return secrets.token_hex(32)
+
+
 def pseudonym_key() -> str:
-    return os.environ.get(KEY_VARIABLE, DEFAULT_KEY)
+    """The deployment's key, or else a random one that is kept until the process ends."""
+    return os.environ.get(KEY_VARIABLE) or _passing_key()
 
 
 def held_out(id_col: str = "doc_id"):

@@ -250,6 +250,16 @@ def test_pseudonyms_keep_formats_and_can_be_undone(spark, docs, no_docs):
     assert numbers.distinct().count() == 1000 and numbers.where("length(n) <> 3").count() == 0
 
 
+def test_the_key_stands_in_no_plan(spark, capsys):
+    # The key is made up for the test.
+    changed = pseudonyms.pseudonymize(spark.createDataFrame([(1, "on 1984-02-29")], "doc_id long, text string"), "made-up-key")
+    assert changed.first().text != "on 1984-02-29"
+    for mode in ("extended", "formatted", "codegen"):
+        changed.explain(mode)
+    shown = capsys.readouterr().out
+    assert "Physical Plan" in shown and "made-up-key" not in shown
+
+
 def test_card_numbers_are_found_between_other_numbers(spark):
     # All card numbers here are made up for the test.
     plain, grouped, short = "4785380592391139", "4785 3805 9239 1139", "3782 822463 10005"
