@@ -1,13 +1,14 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host are filled into the same template.  For each host the DOM
-trees of a few different pages are aligned by simple tree matching: the largest
-set of node pairs that keeps parents and the order of children.  Text that is the
-same in all aligned pages belongs to the template; what varies is a slot for
-content.  Every page of the host is then read with that wrapper: its template
-texts are left out, and of the rest the article is taken, without the elements
-that mark navigation, notices, adverts, forms or comments.  Pages of hosts with
-too few different pages are read without a wrapper.
+trees of a few pages with different articles are aligned by simple tree matching:
+the largest set of node pairs that keeps parents and the order of children.  Text
+that is the same in all aligned pages belongs to the template; what varies is a
+slot for content.  Every page of the host is then read with that wrapper: its
+template texts are left out, but for those that stand amid the varying parts of an
+element, such as headings that every article has.  Of the rest the article is
+taken, without the elements that mark navigation, notices, adverts, forms or
+comments.  Pages of hosts with too few different articles are read without a wrapper.
 """
 
 from __future__ import annotations
@@ -20,18 +21,18 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.rows import text_slices
 from pitwall.plans.warehouse import materialize
 
-#: Different pages of a host that are aligned, and how many are needed for a wrapper.
+#: Pages of a host with different articles that are aligned, and how many are needed for a wrapper.
 ALIGNED, LEAST_ALIGNED = 5, 3
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q ruby s samp small span strike strong sub sup time tt u var wbr".split())
-_HIDDEN = set("head script style noscript template iframe object svg canvas audio video math".split())
+_HIDDEN = set("head title script style noscript template iframe object svg canvas audio video math".split())
 _FRAME = set("nav footer aside form button select textarea input label dialog menu".split())
 _ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
 #: Words in class and id attributes that mark what isn't content.
@@ -268,8 +269,21 @@ def _article(root: Node) -> list[Node]:
     return [root]
 
 
+def _content(found: list[tuple[str, str]], template: set[int] | frozenset[int]) -> list[str]:
+    """The texts of blocks that aren't in ``template`` or stand between two such blocks of the same element."""
+    outer = [path.rpartition("/")[0] for path, _ in found]
+    varying = [_mark(path, text) not in template for path, text in found]
+    first: dict[str, int] = {}
+    last: dict[str, int] = {}
+    for i, (element, varies) in enumerate(zip(outer, varying)):
+        if varies:
+            first.setdefault(element, i)
+            last[element] = i
+    return [text for i, (_, text) in enumerate(found) if varying[i] or first.get(outer[i], i) < i < last.get(outer[i], i)]
+
+
 def extract(html: str, template: set[int] | frozenset[int] = frozenset()) -> str:
-    """The main text of a page, its blocks joined by a space, without the blocks marked in ``template``."""
+    """The main text of a page, its blocks joined by a space, without the template's; see :func:`_content`."""
     if not html:
         return ""
     root = parse(html)
@@ -280,15 +294,25 @@ def extract(html: str, template: set[int] | frozenset[int] = frozenset()) -> str
     while stack:
         node, path = stack.pop()
         if id(node) in chosen:
-            out += [text for where, text in blocks(node, path) if _mark(where, text) not in template]
+            out += _content([*blocks(node, path)], template)
         else:
             stack += [(c, path if c.tag in _INLINE else f"{path}/{c.tag}.{c.kind}") for c in reversed(node.children()) if not c.skipped]
     return " ".join(out)
 
 
+def article_key(html: Column) -> Column:
+    """A hash of a page's title, main headings and longest run of text: versions of one article have the same."""
+    # Each piece is a tag, without its opening bracket, and the text up to the next one.
+    pieces = F.split(html, "<")
+    headings = F.filter(pieces, lambda p: F.lower(F.substring(p, 1, 5)).rlike("^(title|h1[^a-z0-9])"))
+    texts = F.transform(F.filter(pieces, lambda p: ~F.lower(F.substring(p, 1, 6)).rlike("^(script|style)")), lambda p: F.trim(F.substring_index(p, ">", -1)))
+    longest = F.array_max(F.transform(texts, lambda t: F.struct(F.length(t), t)))
+    return F.xxhash64(F.transform(headings, lambda p: F.substring_index(p, ">", -1)), longest)
+
+
 def wrappers(pages: DataFrame) -> DataFrame:
-    """(host, template) for each host with enough different pages; ``pages`` has host, key (a hash of the html) and html."""
-    different = pages.where("host is not null and html <> ''").select("host", "key").distinct()
+    """(host, template) for each host with enough different articles; ``pages`` has host, key (a hash of the html) and html."""
+    different = pages.where("host is not null and html <> ''").groupBy("host", article_key(F.col("html")).alias("article")).agg(F.min("key").alias("key"))
     few = different.withColumn("n", F.row_number().over(Window.partitionBy("host").orderBy("key"))).where(F.col("n") <= ALIGNED)
     few = materialize(few.select("host", "key"))
     some = pages.join(few, ["host", "key"]).groupBy("host", "key").agg(F.min("html").alias("html"))

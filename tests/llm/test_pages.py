@@ -50,3 +50,21 @@ def test_deep_and_long_pages_are_aligned():
     long = [f"<body><h1>site</h1><table>{'<tr><td>a<td>b' * (10_000 + i)}</table><p>text {i}" for i in range(3)]
     for pages in (deep, long):
         assert "text 1" in extract(pages[1], set(wrapper(pages)))
+
+
+def test_headings_that_every_article_has_stay():
+    page = "<body><div><p>Our motto<h1>Title {0}</h1><h2>Summary</h2><p>short {0}<h2>Details</h2><p>long {0}<p>Made with care</div><div><p>All rights</div>"
+    template = set(wrapper([page.format(i) for i in range(4)]))
+    assert extract(page.format(9), template) == "Title 9 Summary short 9 Details long 9"
+
+
+def test_versions_of_one_article_are_no_template(spark):
+    article = "<h1>One title</h1><p>The only article of this host, in every version of its page.</p>"
+    rows = [(i, f"http://one.example/{i}", f"<title>One</title><body><div>{article}</div><p>offer {i}") for i in range(6)]
+    # Another host has as many versions of one article, and two more articles.
+    rows += [(10 + i, f"http://three.example/{i}", f"<body><p>site name<div>{article}</div><p>offer {i}") for i in range(6)]
+    rows += [(20 + i, f"http://three.example/{i}", f"<body><p>site name<div><h1>Title {i}</h1><p>Words {i}</div><p>offer {i}") for i in range(2)]
+    found = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    text = "One title The only article of this host, in every version of its page."
+    assert all(found[i] == f"{text} offer {i}" and found[10 + i] == f"{text} offer {i}" for i in range(6))
+    assert found[21] == "Title 1 Words 1 offer 1"
