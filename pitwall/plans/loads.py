@@ -42,6 +42,7 @@ from pitwall.plans.warehouse import (
     matching,
     materialize,
     removes_stages,
+    within_bounds,
 )
 from pitwall.sources import payloads, prices, sponsors
 from pitwall.sources.tables import Inputs
@@ -173,12 +174,14 @@ def refresh_models(wh: Warehouse, rounds: DataFrame, days: DataFrame | None = No
     if days is not None:
         race_dates = materialize(race_dates.unionByName(days.select("race_date")).distinct())
     raw_ticker = wh.read(RAW_TICKER_DATA, schemas.RAW_TICKER_DATA)
-    day_rows = raw_ticker.join(race_dates.select(dates.iso_date("race_date").alias("race_date")), on="race_date", how="left_semi")
+    iso_dates = race_dates.select(dates.iso_date("race_date").alias("race_date"))
+    day_rows = within_bounds(raw_ticker, iso_dates).join(iso_dates, on="race_date", how="left_semi")
     wh.merge(STG_TICKER_DATA, models.stg_ticker_data(day_rows), race_dates, keys=["race_date"])
-    stg_round = wh.read(STG_RACE_RESULTS, schemas.STG_RACE_RESULTS).join(rounds, on=ROUND_KEYS, how="left_semi")
-    stg_days = wh.read(STG_TICKER_DATA, schemas.STG_TICKER_DATA).join(race_dates, on="race_date", how="left_semi")
+    seasons = rounds.select("series", "season").distinct()
+    stg_round = within_bounds(wh.read(STG_RACE_RESULTS, schemas.STG_RACE_RESULTS), seasons).join(rounds, on=ROUND_KEYS, how="left_semi")
+    stg_days = within_bounds(wh.read(STG_TICKER_DATA, schemas.STG_TICKER_DATA), race_dates).join(race_dates, on="race_date", how="left_semi")
     mart = materialize(models.ticker_variation_from_staging(stg_round, stg_days))
-    others = wh.read(TICKER_VARIATION, schemas.TICKER_VARIATION).join(rounds.select("series", "season").distinct(), on=["series", "season"], how="left_semi")
+    others = within_bounds(wh.read(TICKER_VARIATION, schemas.TICKER_VARIATION), seasons).join(seasons, on=["series", "season"], how="left_semi")
     _check_grain(others.join(rounds, on=ROUND_KEYS, how="left_anti").select(*mart.columns).unionByName(mart))
     wh.merge(TICKER_VARIATION, mart, rounds, keys=ROUND_KEYS)
     wh.replace(STG_RACE_RESULTS_REJECTS, models.stg_race_results_rejects(raw_results))

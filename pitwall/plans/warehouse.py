@@ -19,7 +19,7 @@ Writes are made restartable:
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextvars import ContextVar
 from typing import Any
 
@@ -208,8 +208,9 @@ class Warehouse:
         ``keys`` must include the table's partition columns.  The partitions
         holding a replaced key are rewritten as their other stored rows plus
         ``rows``; the content is materialized before the write.  NULL keys match
-        each other.  If a partition is left without rows, the whole table is
-        written anew, since an overwrite keeps partitions it has no rows for.
+        each other.  Partitions left without rows are emptied one by one, since a
+        dynamic overwrite keeps those it has no rows for.  If one of them is that
+        of a NULL, which SQL can't name for all types, the whole table is written anew.
         """
         parts = PARTITIONS.get(table, [])
         if not set(parts) <= set(keys):
@@ -226,10 +227,22 @@ class Warehouse:
         content = materialize(kept.unionByName(rows.select(*stored.columns)))
         if not parts:
             self.replace(table, content)
-        elif is_empty(matching(matching(near.select(*parts), affected, "left_semi"), content.select(*parts).distinct(), "left_anti")):
-            self.overwrite_partitions(table, content)
         else:
-            self.replace(table, materialize(matching(stored, affected, "left_anti").unionByName(content)))
+            touched = matching(near.select(*parts), affected, "left_semi")
+            emptied = matching(touched, content.select(*parts).distinct(), "left_anti").distinct().collect()  # table partitions, not rows
+            if any(None in tuple(row) for row in emptied):
+                self.replace(table, materialize(matching(stored, affected, "left_anti").unionByName(content)))
+                return
+            self.overwrite_partitions(table, content)
+            for row in emptied:
+                self._empty_partition(table, row.asDict())
+
+    def _empty_partition(self, table: str, partition: Mapping[str, Any]) -> None:
+        """Overwrite one partition with no rows."""
+        quoted = {c: str(v).replace("\\", "\\\\").replace("'", "\\'") for c, v in partition.items()}
+        spec = ", ".join(f"`{c}` = '{v}'" for c, v in quoted.items())
+        others = len(self.spark.table(self.name(table)).columns) - len(partition)
+        self.spark.sql(f"INSERT OVERWRITE {self.name(table)} PARTITION ({spec}) SELECT {', '.join(['NULL'] * others)} WHERE false")
 
     def register_views(self, tables: Sequence[str]) -> None:
         """Register tables as temporary views under their own names, for SQL."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.operators.latest import latest_by_key
-from pitwall.plans.warehouse import Warehouse, materialize
+from pitwall.plans.warehouse import Warehouse, materialize, within_bounds
 from pitwall.sources import prices
 
 DAILY_BARS = "price_bars_daily"
@@ -50,7 +50,7 @@ def merge_bars(wh: Warehouse, batch: DataFrame) -> DataFrame:
         wh.replace(DAILY_BARS, _with_month(fresh))
         return days
     months = _with_month(days).select("trading_month").distinct()
-    stored = wh.read(DAILY_BARS).join(months, on="trading_month", how="left_semi").select(*prices.DEDUPED_COLUMNS)
+    stored = within_bounds(wh.read(DAILY_BARS), months).join(months, on="trading_month", how="left_semi").select(*prices.DEDUPED_COLUMNS)
     merged = latest_by_key(
         stored.unionByName(fresh),
         keys=["ticker", "trading_date"],

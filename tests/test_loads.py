@@ -207,3 +207,22 @@ def test_a_round_revised_to_an_empty_list_loses_its_rows(spark):
     assert len(reloaded) < len(golden.EXPECTED_MART)
     for table in ("raw_race_results", "raw_ticker_data"):
         assert compare_rows(_table(wh, table), _table(expected, table)) == []
+
+
+def test_merge_empties_partitions_and_leaves_the_others_files(spark):
+    wh = _warehouse(spark)
+    columns = "round int, note string, series string, season int"
+    rows = [(1, "a", "it's", 2024), (1, "b", "x", 2024), (1, "c", "x", None), (2, "d", "x", 2025), (1, "e", "y", 2025)]
+    wh.replace("stg_race_results", spark.createDataFrame(rows, columns))
+    files = lambda: {r.f for r in wh.read("stg_race_results").where("series = 'y'").select(F.input_file_name().alias("f")).collect()}
+    before = files()
+    replaced = spark.createDataFrame([("it's", 2024, 1), ("x", 2025, 2), ("x", 2024, 7)], "series string, season int, round int")
+    new = spark.createDataFrame([(2, "new", "x", 2025)], columns)
+    for _ in range(2):
+        wh.merge("stg_race_results", new, replaced, keys=["series", "season", "round"])
+        stored = {tuple(r) for r in wh.read("stg_race_results").select("round", "note", "series", "season").collect()}
+        assert stored == {(1, "b", "x", 2024), (1, "c", "x", None), (2, "new", "x", 2025), (1, "e", "y", 2025)}
+    assert files() == before
+    without_season = spark.createDataFrame([("x", None, 1)], "series string, season int, round int")
+    wh.merge("stg_race_results", new.limit(0), without_season, keys=["series", "season", "round"])
+    assert {r.note for r in wh.read("stg_race_results").collect()} == {"b", "new", "e"}
