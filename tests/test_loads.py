@@ -226,3 +226,19 @@ def test_merge_empties_partitions_and_leaves_the_others_files(spark):
     without_season = spark.createDataFrame([("x", None, 1)], "series string, season int, round int")
     wh.merge("stg_race_results", new.limit(0), without_season, keys=["series", "season", "round"])
     assert {r.note for r in wh.read("stg_race_results").collect()} == {"b", "new", "e"}
+
+
+def test_merge_keeps_other_partitions_whatever_the_session_overwrites(spark):
+    wh = _warehouse(spark)
+    rows = [("a", "2025", "1", "Race", "2025-03-08", "d", "t", "1"), ("a", "2026", "1", "Race", "2026-03-08", "d", "t", "1")]
+    wh.replace("raw_race_results", spark.createDataFrame(rows, schemas.RAW_RACE_RESULTS))
+    later = spark.createDataFrame([("a", "2026", "2", "Race", "2026-03-15", "d", "t", "1")], schemas.RAW_RACE_RESULTS)
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "static")
+    try:
+        wh.merge("raw_race_results", later, later, keys=["series", "season", "round"])
+        assert spark.conf.get(setting) == "static"
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted((r.season, r.round) for r in wh.read("raw_race_results").collect()) == [("2025", "1"), ("2026", "1"), ("2026", "2")]
