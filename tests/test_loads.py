@@ -13,6 +13,7 @@ from pitwall import schemas
 from pitwall.plans import ingest, loads, models
 from pitwall.plans.warehouse import Warehouse
 from pitwall.session import checkpoint_root, new_run_folder
+from pitwall.sources import payloads, prices
 from pitwall.sources.tables import read_inputs
 from pitwall.testing import compare_rows
 from tests import golden
@@ -242,3 +243,16 @@ def test_merge_keeps_other_partitions_whatever_the_session_overwrites(spark):
     finally:
         spark.conf.set(setting, before)
     assert sorted((r.season, r.round) for r in wh.read("raw_race_results").collect()) == [("2025", "1"), ("2026", "1"), ("2026", "2")]
+
+
+def test_windows_with_bars_equal_the_joined_and_the_missing_windows(spark):
+    days = spark.range(80).select(F.expr("date_add(date'1969-12-10', cast(id as int))").alias("race_date"))
+    requests = days.select(F.lit("f").alias("series"), F.lit(1969).alias("season"), F.lit(1).alias("round"), "race_date", F.lit("t").alias("constructor"), F.explode(F.array(F.lit("A"), F.lit("B"))).alias("ticker"))
+    bars = spark.range(140).select(F.lit("A").alias("ticker"), F.expr("date_add(date'1969-11-10', cast(id as int))").alias("trading_date"), *[F.lit(1.0).alias(c) for c in prices.PRICE_COLUMNS])
+    windows = ingest.windows_with_bars(requests, bars)
+    joined = ingest.event_window_join(requests, bars)
+    assert windows.where("ticker = 'A'").select(*joined.columns).exceptAll(joined).isEmpty()
+    assert joined.exceptAll(windows.select(*joined.columns)).isEmpty()
+    assert windows.where("ticker = 'B'").where("trading_date is null").count() == windows.where("ticker = 'B'").count() == 80
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(windows._jdf.queryExecution(), "formatted")
+    assert "sequence(" not in plan
