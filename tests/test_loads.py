@@ -245,6 +245,17 @@ def test_merge_keeps_other_partitions_whatever_the_session_overwrites(spark):
     assert sorted((r.season, r.round) for r in wh.read("raw_race_results").collect()) == [("2025", "1"), ("2026", "1"), ("2026", "2")]
 
 
+def test_rebuilding_staged_bars_shuffles_no_rows(spark, monkeypatch):
+    wh = _warehouse(spark)
+    loads.write_replace(wh, golden.inputs(spark))
+    shuffled = []
+    cluster = Warehouse._clustered
+    monkeypatch.setattr(Warehouse, "_clustered", staticmethod(lambda df, table: shuffled.append(table) or cluster(df, table)))
+    for _ in range(2):
+        assert compare_rows(golden.rows(loads.materialize_models(wh)), golden.EXPECTED_MART) == []
+    assert "stg_race_results" in shuffled and "stg_ticker_data" not in shuffled
+
+
 def test_windows_with_bars_equal_the_joined_and_the_missing_windows(spark):
     days = spark.range(80).select(F.expr("date_add(date'1969-12-10', cast(id as int))").alias("race_date"))
     requests = days.select(F.lit("f").alias("series"), F.lit(1969).alias("season"), F.lit(1).alias("round"), "race_date", F.lit("t").alias("constructor"), F.explode(F.array(F.lit("A"), F.lit("B"))).alias("ticker"))
