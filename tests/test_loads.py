@@ -245,6 +245,15 @@ def test_merge_keeps_other_partitions_whatever_the_session_overwrites(spark):
     assert sorted((r.season, r.round) for r in wh.read("raw_race_results").collect()) == [("2025", "1"), ("2026", "1"), ("2026", "2")]
 
 
+def test_a_load_validates_the_responses_once(spark, monkeypatch):
+    calls = []
+    validate = payloads.with_validation
+    monkeypatch.setattr(payloads, "with_validation", lambda landed: calls.append(1) or validate(landed))
+    wh = _warehouse(spark)
+    loads.full_reload(wh, golden.inputs(spark), as_of="2026-03-20")
+    assert len(calls) == 1
+
+
 def test_rebuilding_staged_bars_shuffles_no_rows(spark, monkeypatch):
     wh = _warehouse(spark)
     loads.write_replace(wh, golden.inputs(spark))
