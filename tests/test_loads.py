@@ -252,6 +252,8 @@ def test_a_load_validates_the_responses_once(spark, monkeypatch):
     wh = _warehouse(spark)
     loads.full_reload(wh, golden.inputs(spark), as_of="2026-03-20")
     assert len(calls) == 1
+    loads.incremental_load(wh, golden.inputs(spark), as_of="2026-06-30")
+    assert len(calls) == 2
 
 
 def test_rebuilding_staged_bars_shuffles_no_rows(spark, monkeypatch):
