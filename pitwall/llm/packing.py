@@ -19,15 +19,17 @@ from __future__ import annotations
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pitwall.llm.rows import number_rows, text_slices
+from pitwall.llm.rows import number_rows, text_parts
+from pitwall.llm.token_counts import byte_letters
 from pitwall.plans.warehouse import materialize
 
 CAPACITY = 4096
@@ -115,61 +117,65 @@ class WordIds(dict):
     """Token ids of words as little-endian unsigned 32-bit numbers.
 
     White space separates tokens, so the ids of a text are those of its words
-    in turn.  Simple unknown words are encoded together and cut apart where a
-    token ends a unit.  The first ``CACHED_WORDS`` words met stay, most of the
-    frequent ones among them; others are looked up again.
+    in turn.  A simple word needs only the tokenizer's merges, not its rules for
+    cutting and cleaning texts.  The first ``CACHED_WORDS`` words met stay, most
+    of the frequent ones among them; others are looked up again.
     """
 
     def __init__(self, tokenizer_json: str):
         super().__init__({"": b""})
-        self.passing: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[i for word, i in vocabulary.items() if word.endswith("</w>")]] = True
-
-    def _units(self, units: list[str]) -> dict[str, bytes]:
-        """The ids of words that are one unit each."""
-        found = {}
-        for start in range(0, len(units), 5000):
-            some = units[start : start + 5000]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
-            data, at = ids.tobytes(), 0
-            for unit, end in zip(some, (4 * np.flatnonzero(self.ends[ids]) + 4).tolist(), strict=True):
-                found[unit] = data[at:end]
-                at = end
-        return found
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size(with_added_tokens=True))]
+
+    def _unit(self, unit: str) -> bytes:
+        """The ids of lower-case letters or of symbols that stand together."""
+        tokens = self.merge(unit if unit.isascii() else unit.encode().decode("latin-1").translate(self.letters))
+        return b"".join([self.packed[token.id] for token in tokens])
 
-    def _look_up(self, words: list[str]) -> dict[str, bytes]:
-        simple, other = {}, []
+    def _look_up(self, words: Iterable[str]) -> dict[str, bytes]:
+        found, units, other = {}, {"": b""}, []
         for word in words:
             if m := _SIMPLE(word):
-                simple[word] = (m[1].lower(), m[2])
+                letters, symbols = m.groups()
+                unit = letters.lower()
+                ids = units.get(unit)
+                if ids is None:
+                    ids = units[unit] = self.get(unit) or self._unit(unit)
+                if symbols:
+                    if symbols not in units:
+                        units[symbols] = self._unit(symbols)
+                    ids += units[symbols]
+                found[word] = ids
             else:
                 other.append(word)
-        units = self._units([u for u in {u for pair in simple.values() for u in pair} if u not in self])
-        found = {word: (units.get(a) or self[a]) + (units.get(b) or self[b]) for word, (a, b) in simple.items()}
         for start in range(0, len(other), 5000):
             some = other[start : start + 5000]
             for word, ids in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 found[word] = np.array(ids.ids, "<u4").tobytes()
-        return found | units
-
-    def texts(self, texts: Sequence[str]) -> Iterator[bytes]:
-        """The ids of each text."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = self._look_up([w for w in set().union(*split) if w not in self])
         if len(self) < CACHED_WORDS:
-            self.update(new)
-            new = {}
-        self.passing = new
-        for words in split:
-            yield b"".join(map(self.__getitem__, words))
+            self.update(found | units)
+        return found
 
-    def __missing__(self, word: str) -> bytes:
-        return self.passing[word]
+    def texts(self, texts: pa.Array | Sequence[str]) -> Iterator[bytes]:
+        """The ids of each text (null: none)."""
+        column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        split = pc.split_pattern(pc.replace_substring(column.fill_null(""), "\n", " "), " ")
+        # Arrow splits the texts and puts the ids together; Python sees each different word once.
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.get, different))
+        new = [i for i, known in enumerate(ids) if known is None]
+        found = self._look_up([different[i] for i in new])
+        for i in new:
+            ids[i] = found[different[i]]
+        _, ends, data = pa.array(ids, pa.large_binary()).take(words.indices).buffers()
+        ends = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist()
+        for start, end in zip(ends, ends[1:]):
+            yield data[start:end].to_pybytes()
 
 
 _words: dict[int, WordIds] = {}
@@ -197,9 +203,9 @@ def pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(source.value)
-        for part, texts in text_slices(batches, 250):
+        for part in text_parts(batches):
             rows = []
-            for key, ids in zip(part.column(0).to_pylist(), words.texts(texts)):
+            for key, ids in zip(part.column(0).to_pylist(), words.texts(part.column(1))):
                 ids += end
                 for i, at in enumerate(range(0, len(ids), 4 * capacity)):
                     some = ids[at : at + 4 * capacity]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,18 @@ def text_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[
             yield part, [t or "" for t in part.column(part.num_columns - 1).to_pylist()]
 
 
+def text_parts(batches: Iterator[pa.RecordBatch], size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into parts whose last column has at most ``size`` bytes of text, or one row."""
+    for batch in batches:
+        ends = pc.cumulative_sum(pc.binary_length(batch.column(batch.num_columns - 1)).fill_null(0).cast(pa.int64())).to_numpy()
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """``df`` with ``name`` = 0, 1, 2, ... (long) in ``order``; rows equal in ``order`` come in any order.
 

@@ -42,7 +42,7 @@ _STATE_BITS = 40
 _STATE_MASK = (1 << _STATE_BITS) - 1
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The byte that each letter of the vocabulary stands for.
 
     Printable bytes stand for themselves, the others for the letters from 256 on.
@@ -71,7 +71,7 @@ class TokenCounter:
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
-        letters = _byte_letters()
+        letters = byte_letters()
         special = {t["content"] for t in spec["added_tokens"]}
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
         self.ids = {bytes(letters[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in special}

@@ -8,9 +8,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from pitwall.llm import packing
+from pitwall.llm.rows import text_parts
 from pitwall.llm.token_counts import TokenCounter, count_tokens
 
 ODD = ["a", "the", " ", "  ", "\n", "\t", "é", "É", "Σ", "ΑΣ", "1", "23", "'s", "'", "!", "..", "_", "<|endoftext|>", "ing", "\x1c", "　", "漢", "😀", "x" * 9, " \n", "Th", "İ", "♥"]
@@ -56,6 +58,19 @@ def test_word_ids_are_the_tokenizers(tokenizer_folder):
     assert list(packing.WordIds(source).texts(texts)) == expected
 
 
+def test_simple_words_need_only_the_merges(tokenizer_folder):
+    source = (tokenizer_folder / "word_bpe_49k.json").read_text()
+    words = packing.WordIds(source)
+    expected = [np.array(words.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in ("The Été, the\nthe end.", "", "")]
+    words.tokenizer = None
+    assert list(words.texts(pa.array(["The Été, the\nthe end.", "", None]))) == expected
+
+
+def test_parts_of_batches_are_bounded_by_their_text():
+    batch = pa.record_batch([pa.array(range(6)), pa.array(["aaa", None, "é", "b" * 9, "", "cc"])], ["id", "text"])
+    assert [p.column(0).to_pylist() for p in text_parts(iter([batch, batch.slice(0, 0)]), 5)] == [[0, 1, 2], [3], [4, 5]]
+
+
 def test_packed_sequences_give_the_documents_back(spark, docs, no_docs, tokenizer_folder):
     source = (tokenizer_folder / "word_bpe_49k.json").read_text()
     packed = packing.pack(docs, source, capacity=512)
