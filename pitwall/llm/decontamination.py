@@ -38,6 +38,8 @@ BLOCK = 5000
 #: Rows of the TF-IDF matrix that terms are hashed to, and latent coordinates.
 ROWS, RANK = 4096, 48
 PASSAGE = 32
+#: Passages multiplied at a time, and the share of them from which on a term counts as common.
+BLOCK_PASSAGES, DENSE = 4096, 0.01
 #: The share of each item's weight whose terms are indexed; more than a match may miss.
 INDEXED = 0.75
 #: An item with n words is looked for within so many times n words, and so many more.
@@ -57,7 +59,7 @@ class Vocabulary(dict):
         self.terms = terms
 
     def __missing__(self, word: str) -> int:
-        term = self.terms.get(_drop("", word), -1)
+        term = self.terms.get(word if word.isalnum() else _drop("", word), -1)
         if len(self) < CACHED_WORDS:
             self[word] = term
         return term
@@ -219,14 +221,39 @@ def term_weights(stored: DataFrame, terms: int) -> np.ndarray:
         held = np.zeros(terms + 1)
         for _, places, found, _ in _joined(batches):
             passages = places // PASSAGE
-            held[:terms] += np.bincount(np.unique(passages * terms + found) % terms, minlength=terms)
-            held[terms] += len(np.unique(passages))
+            pairs = np.sort(passages * terms + found)
+            held[:terms] += np.bincount(pairs[np.diff(pairs, prepend=-1) != 0] % terms, minlength=terms)
+            held[terms] += np.count_nonzero(np.diff(passages, prepend=-1))
         yield pa.record_batch([pa.array([held.tobytes()])], ["data"])
 
     held = np.broadcast_to(_summed(stored.mapInArrow(count, "data binary")), terms + 1)
     return np.log((held[terms] + 1) / (held[:terms] + 1)) + 1
 
 
+def _add_product(total: np.ndarray, thin: np.ndarray, passage: np.ndarray, rows: np.ndarray, value: np.ndarray) -> None:
+    """Add (A' A) thin to ``total`` for the matrix A with ``value`` at (passage, rows); entries at one place add up.
+
+    The columns of common terms hold most of the entries and are multiplied as a dense matrix, the others entry by entry.
+    """
+    size = int(passage[-1]) + 1
+    counts = np.bincount(rows, minlength=len(thin))
+    common = np.flatnonzero(counts > DENSE * size)
+    column = np.full(len(thin), -1)
+    column[common] = np.arange(len(common))
+    column = column[rows]
+    inside = column >= 0
+    dense = np.bincount(passage[inside] * len(common) + column[inside], value[inside], size * len(common)).astype(np.float32).reshape(size, len(common))
+    products = dense @ thin[common]
+    order = np.flatnonzero(~inside)
+    if len(order):
+        firsts = np.flatnonzero(np.diff(passage[order], prepend=-1))
+        products[passage[order][firsts]] += np.add.reduceat(value[order, None] * thin[rows[order]], firsts)
+        order = order[np.argsort(rows[order], kind="stable")]
+        firsts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+        total[rows[order][firsts]] += np.add.reduceat(value[order, None] * products[passage[order]], firsts)
+    total[common] += dense.T @ products
+
+
 def _gram_times(stored: DataFrame, weights: np.ndarray, thin: np.ndarray) -> np.ndarray:
     """(A' A) thin for the matrix A of all passages: one row each, TF-IDF scaled to length one."""
     shared = stored.sparkSession.sparkContext.broadcast((weights, thin.astype(np.float32)))
@@ -239,11 +266,9 @@ def _gram_times(stored: DataFrame, weights: np.ndarray, thin: np.ndarray) -> np.
             passage = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(terms)))
             value = weights[terms]
             value = (value / np.sqrt(np.add.reduceat(value**2, starts))[passage]).astype(np.float32)
-            rows = terms % ROWS
-            products = np.add.reduceat(value[:, None] * thin[rows], starts)
-            order = np.argsort(rows, kind="stable")
-            firsts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-            total[rows[order][firsts]] += np.add.reduceat(value[order, None] * products[passage[order]], firsts)
+            for start in range(0, len(starts), BLOCK_PASSAGES):
+                part = slice(starts[start], starts[start + BLOCK_PASSAGES] if start + BLOCK_PASSAGES < len(starts) else None)
+                _add_product(total, thin, passage[part] - start, terms[part] % ROWS, value[part])
         yield pa.record_batch([pa.array([total.tobytes()])], ["data"])
 
     return np.broadcast_to(_summed(stored.mapInArrow(multiply, "data binary")), thin.size).reshape(thin.shape)

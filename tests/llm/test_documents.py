@@ -280,3 +280,16 @@ def test_card_numbers_are_found_between_other_numbers(spark):
     assert "2024-05-01" not in found[40] and "202-555-0143" not in found[70]
     back = pseudonyms.pseudonymize(after, "k", invert=True)
     assert {r.doc_id: r.text for r in back.where("doc_id not between 80 and 89").collect()} == {r.doc_id: r.text for r in before.where("doc_id not between 80 and 89").collect()}
+
+
+@pytest.mark.parametrize("share", [0, 0.2, 2])
+def test_common_and_rare_terms_give_one_product(monkeypatch, share):
+    rng = np.random.default_rng(4)
+    passage = np.sort(np.concatenate([np.arange(50), rng.integers(0, 50, 900)]))
+    rows, value = np.minimum(rng.geometric(0.05, len(passage)), 99), rng.random(len(passage)).astype(np.float32)
+    matrix, thin = np.zeros((50, 100)), rng.normal(size=(100, 6)).astype(np.float32)
+    np.add.at(matrix, (passage, rows), value)
+    monkeypatch.setattr(decontamination, "DENSE", share)
+    total = np.ones(thin.shape)
+    decontamination._add_product(total, thin, passage, rows, value)
+    assert np.allclose(total - 1, matrix.T @ matrix @ thin, atol=1e-3)
