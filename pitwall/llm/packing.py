@@ -35,7 +35,7 @@ from pitwall.plans.warehouse import materialize
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 #: Words whose token ids a Python worker keeps.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 
 _PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 
@@ -227,10 +227,10 @@ def pack(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col:
     rows and rows without an id are packed like any other; other columns are
     ignored; an empty table gives an empty result.
     """
-    cut = materialize(pieces(docs, tokenizer_json, id_col, text_col, capacity, with_ids))
+    cut = materialize(pieces(docs, tokenizer_json, id_col, text_col, capacity, with_ids).withColumn("__piece", F.monotonically_increasing_id()))
     counts = cut.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()  # at most ``capacity`` rows
     runs = docs.sparkSession.sparkContext.broadcast(plan([(r["length"], r["n"]) for r in counts], capacity))
-    placed = number_rows(cut, [F.desc("length"), F.col("id"), F.col("piece")], "place")
+    placed = number_rows(cut.drop("ids"), [F.desc("length"), F.col("id"), F.col("piece")], "place")
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, length, each, sequence, offset = runs.value.T
@@ -241,7 +241,11 @@ def pack(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col:
             columns = [pa.array(sequence[run] + into), pa.array(offset[run] + nth * length[run])]
             yield pa.record_batch([*batch.columns[:-1], *columns], [*batch.schema.names[:-1], "sequence_id", "offset"])
 
-    packed = placed.select(*cut.columns, "place").mapInArrow(assign, _PIECES + ", ids binary" * with_ids + ", sequence_id long, offset long")
+    kept = ["__piece"] if with_ids else cut.drop("__piece").columns
+    packed = placed.select(*kept, "place").mapInArrow(assign, ("__piece long" if with_ids else _PIECES) + ", sequence_id long, offset long")
+    if with_ids:
+        # The ids are most of the data: they are neither sorted nor numbered, only joined with their places.
+        packed = cut.join(packed, "__piece").drop("__piece")
     return packed.withColumnRenamed("id", id_col)
 
 

@@ -31,7 +31,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[
             yield part, [t or "" for t in part.column(part.num_columns - 1).to_pylist()]
 
 
-def text_parts(batches: Iterator[pa.RecordBatch], size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+def text_parts(batches: Iterator[pa.RecordBatch], size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into parts whose last column has at most ``size`` bytes of text, or one row."""
     for batch in batches:
         ends = pc.cumulative_sum(pc.binary_length(batch.column(batch.num_columns - 1)).fill_null(0).cast(pa.int64())).to_numpy()

@@ -101,6 +101,21 @@ def test_packed_sequences_give_the_documents_back(spark, docs, no_docs, tokenize
     assert packing.pack(no_docs, source).count() == 0
 
 
+def test_ids_are_joined_with_their_places_without_being_sorted(spark, docs, tokenizer_folder, monkeypatch):
+    source = (tokenizer_folder / "word_bpe_49k.json").read_text()
+    sorted_columns = []
+    number = packing.number_rows
+    monkeypatch.setattr(packing, "number_rows", lambda df, *args: sorted_columns.extend(df.columns) or number(df, *args))
+    packed = packing.pack(docs, source, capacity=512, with_ids=True)
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset"]
+    assert "length" in sorted_columns and "ids" not in sorted_columns
+    rows = packed.collect()
+    assert all(zlib.crc32(r.ids) == r.ids_crc32 and len(r.ids) == 4 * r.length for r in rows)
+    key = lambda r: (r.doc_id is None, r.doc_id or 0, r.piece, r.sequence_id, r.offset)
+    without = packing.pack(docs, source, capacity=512).collect()
+    assert sorted(map(key, rows)) == sorted(map(key, without))
+
+
 def test_transducer_counts_are_the_tokenizers(spark, docs, no_docs, tokenizer_folder):
     source = (tokenizer_folder / "byte_bpe_50k.json").read_text()
     tokenizer, counter = Tokenizer.from_str(source), TokenCounter(source)
