@@ -1,42 +1,51 @@
-"""Byte-level BPE encoding and decoding with Spark's array functions.
+"""Byte-level BPE encoding and decoding over whole tables.
 
-A word starts as the array of its bytes' tokens.  A fold then joins, again and
-again, the neighbours whose joint token has the lowest rank, until no two
-neighbours form a token.  The ranks are a literal of the expression, so all of it
-runs in the JVM, without a Python worker.
+A word starts as the tokens of its bytes.  Again and again, the neighbours whose
+joint token has the lowest rank are joined, until no two neighbours form a token.
+The words of a batch are joined together: those of one length are the rows of a
+matrix, and each step takes one token from every row, so the rows stay aligned
+and meet the next shorter words.
 
-A corpus repeats its words: the frequent ones are folded once each and become a
-second literal, of bounded size, and only the others are folded where they occur.
+A corpus repeats its words.  Spark counts them, and the frequent ones are joined
+once each, into a table of bounded size that all tasks share.  The others are
+joined once for each batch that has them.
 
-Tokens are looked up by position.  A pair of tokens has a slot in an array of
-short lists, so a lookup takes the same time whatever the size of the vocabulary.
+Tokens are looked up by position.  A pair of tokens has a slot in one array, so a
+lookup takes the same time whatever the size of the vocabulary.
 """
 
 from __future__ import annotations
 
 import base64
-import json
+import heapq
 from dataclasses import dataclass
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.rows import text_parts
 from pitwall.plans.warehouse import materialize
 
 #: What the tokenizer takes for white space; the JVM's own class has only the ASCII part.
-SPACE = r"\t-\r \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: How a text is split into words, each of which is encoded by itself.
 WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-#: At most this many frequent words are folded ahead, none of them longer than ``LONGEST_WORD`` bytes.
+#: At most this many frequent words are joined ahead, none of them longer than ``LONGEST_WORD`` bytes.
 FREQUENT_WORDS, LONGEST_WORD = 1 << 17, 32
-WORD_SLOTS = 1 << 17
-#: From this many tokens on, all equal pairs of a word are joined in one step of the fold.
-LONG = 64
+#: Words of more bytes than this are joined one by one.
+LONG = 256
+#: Bytes of text whose words a task joins together.
+PART = 1 << 24
 
-
-def _literal(value: object, schema: str) -> Column:
-    """A nested literal; the optimizer parses it once, when it plans the query."""
-    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), F.lit(schema))
+_words = regex.compile(WORDS).findall
+#: A space ends the word before it, unless white space precedes it.
+_chunks = regex.compile(f"(?<=[^{SPACE}])(?= )").split
 
 
 @dataclass(frozen=True)
@@ -88,49 +97,111 @@ def _pair_table(pairs: dict[tuple[int, int], int], tokens: int) -> tuple[list[in
     return starts, table
 
 
-class WordFold:
-    """Column expressions that encode words by the ranks of a vocabulary."""
+class Joiner:
+    """Joins the bytes of words to tokens by the ranks of a vocabulary."""
 
     def __init__(self, ranks: Ranks):
         starts, table = _pair_table(ranks.pairs(), len(ranks.tokens))
-        self.starts, self.table = _literal(starts, "array<int>"), _literal(table, "array<bigint>")
+        self.starts, self.table = np.array(starts, np.int32), np.array(table, np.int64)
         singles = {token[0]: i for i, token in enumerate(ranks.tokens) if len(token) == 1}
-        self.singles = _literal([singles[b] for b in range(256)], "array<int>")
+        self.singles = np.array([singles[b] for b in range(256)], np.int32)
 
-    def _joint(self, left: Column, right: Column) -> Column:
-        """The token that two neighbours form, or a number too large for a token."""
+    def _joint(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The tokens that neighbours form, or numbers too large for a token."""
         # The first token's bits cancel out if the entry is of this pair.
-        return F.get(self.table, F.get(self.starts, left) + right).bitwiseXOR(F.shiftleft(left.cast("long"), _ID_BITS))
-
-    def _step(self, ids: Column) -> Column:
-        """``ids`` with the pair of lowest rank joined: its first occurrence, or each one in a long word."""
-
-        def ranked(left: Column, i: Column) -> Column:
-            # Rank and place in one number, so that the least is the first pair of lowest rank.
-            return F.least(self._joint(left, F.get(ids, i + 1)), F.lit(_NO_PAIR)) * _PLACES + i
-
-        def join_first(to: Column, at: Column) -> Column:
-            return F.array_remove(F.transform(ids, lambda x, i: F.when(i == at, to).when(i == at + 1, F.lit(-1)).otherwise(x)), -1)
-
-        def join_each(to: Column, at: Column) -> Column:
-            # Each id has its own two spaces, so that a pair is found only at whole ids, from left to right.
-            text = F.concat(F.lit(" "), F.array_join(ids.cast("array<string>"), "  "), F.lit(" "))
-            pair = F.concat(F.lit(" "), F.get(ids, at).cast("string"), F.lit("  "), F.get(ids, at + 1).cast("string"), F.lit(" "))
-            return F.split(F.trim(F.replace(text, pair, F.concat(F.lit(" "), to.cast("string"), F.lit(" ")))), "  ").cast("array<int>")
-
-        def with_least(least: Column) -> Column:
-            to, at = F.shiftright(least, 31).cast("int"), least.bitwiseAND(F.lit(_PLACES - 1)).cast("int")
-            return F.when(least >= _NO_PAIR * _PLACES, ids).when(F.size(ids) < LONG, join_first(to, at)).otherwise(join_each(to, at))
-
-        # The last token has no right neighbour; its null is not the least.
-        least = F.coalesce(F.array_min(F.transform(ids, ranked)), F.lit(_NO_PAIR * _PLACES))
-        return F.get(F.transform(F.array(least), with_least), F.lit(0))
-
-    def encode(self, word: Column) -> Column:
-        """The tokens of a word that is not empty (array of int)."""
-        letters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-        start = F.transform(letters, lambda c: F.get(self.singles, F.ascii(c)))
-        return F.aggregate(F.sequence(F.lit(2), F.greatest(F.size(start), F.lit(2))), start, lambda ids, _: self._step(ids))
+        return self.table[self.starts[left] + right] ^ (left.astype(np.int64) << _ID_BITS)
+
+    def _join_long(self, ids: np.ndarray) -> np.ndarray:
+        """The tokens of one word, with its pairs in a heap by rank and place."""
+        tokens, after, before = ids.tolist(), [*range(1, len(ids)), -1], [*range(-1, len(ids) - 1)]
+        heap = [(to, i, tokens[i], tokens[i + 1]) for i, to in enumerate(self._joint(ids[:-1], ids[1:]).tolist()) if to < _NO_PAIR]
+        heapq.heapify(heap)
+        while heap:
+            to, i, left, right = heapq.heappop(heap)
+            gone = after[i]
+            if tokens[i] != left or gone < 0 or tokens[gone] != right:
+                continue
+            tokens[i], tokens[gone], after[i] = to, -1, after[gone]
+            if after[i] >= 0:
+                before[after[i]] = i
+            for at in (before[i], i):
+                if at >= 0 and after[at] >= 0:
+                    a, b = tokens[at], tokens[after[at]]
+                    joint = int(self.table[self.starts[a] + b]) ^ (a << _ID_BITS)
+                    if joint < _NO_PAIR:
+                        heapq.heappush(heap, (joint, at, a, b))
+        return np.array([token for token in tokens if token >= 0], np.int32)
+
+    def join(self, words: pa.Array) -> pa.Array:
+        """The tokens of each word (list of int); no word is empty."""
+        sizes = pc.binary_length(words).to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        letters = self.singles[np.frombuffer(b"".join(words.cast(pa.binary()).to_pylist()), np.uint8)]
+        # Parts of the result: the words' places, how many tokens each has, and the tokens.
+        joined = [(np.array([i]), len(ids), ids) for i in np.flatnonzero(sizes > LONG) for ids in [self._join_long(letters[starts[i] : starts[i] + sizes[i]])]]
+        order = np.argsort(sizes, kind="stable")
+        ends = np.searchsorted(sizes[order], np.arange(LONG + 2))
+        place, ids = np.empty(0, np.int64), np.empty((0, min(LONG, max(sizes, default=0))), np.int32)
+        for width in range(ids.shape[1], 0, -1):
+            own = order[ends[width] : ends[width + 1]]
+            place, ids = np.concatenate([place, own]), np.concatenate([ids, letters[starts[own][:, None] + np.arange(width)]])
+            if width == 1:
+                joined.append((place, 1, ids.ravel()))
+                break
+            joint = self._joint(ids[:, :-1], ids[:, 1:])
+            at = joint.argmin(axis=1)  # the first pair of lowest rank
+            to = joint[np.arange(len(at)), at]
+            more = to < _NO_PAIR
+            joined.append((place[~more], width, ids[~more].ravel()))
+            place, ids, at = place[more], ids[more], at[more]
+            rows, kept = np.arange(len(at)), np.ones(ids.shape, bool)
+            ids[rows, at] = to[more]
+            kept[rows, at + 1] = False
+            ids = ids[kept].reshape(-1, width - 1)
+        places = np.concatenate([np.empty(0, np.int64), *[place for place, _, _ in joined]])
+        counts = np.concatenate([np.zeros(1, np.int64), *[np.full(len(place), size) for place, size, _ in joined]])
+        tokens = np.concatenate([np.empty(0, np.int32), *[ids for _, _, ids in joined]])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.array(tokens)).take(pa.array(np.argsort(places)))
+
+
+def _chained(ids: pa.Array, places: pa.Array, ends: np.ndarray) -> pa.Array:
+    """The lists of ``ids`` at ``places``, put together up to each of ``ends``."""
+    taken = ids.take(places)
+    return pa.ListArray.from_arrays(pa.array(taken.offsets.to_numpy()[np.concatenate([[0], ends])]), taken.values)
+
+
+def _split_chunks(texts: pa.Array) -> pa.Array:
+    """Each text cut before the spaces that start a word."""
+    if pc.any(pc.match_substring(texts, "\0")).as_py():
+        return pa.array([_chunks(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+    return pc.split_pattern(pc.replace_substring_regex(texts, f"([^{SPACE}]) ", "\\1\0 "), "\0")
+
+
+def _encode_texts(texts: pa.Array, joiner: Joiner, known: dict[str, pa.Array]) -> pa.Array:
+    """The tokens of each text; ``known`` has words and their tokens."""
+    split = _split_chunks(texts.fill_null(""))
+    chunks = split.flatten().dictionary_encode()
+    # Python sees each different chunk once.
+    found = list(map(_words, chunks.dictionary.to_pylist()))
+    words = pa.array(chain.from_iterable(found), pa.string()).dictionary_encode()
+    # A word's tokens stand in the shared table or, after it, among those joined now.
+    place = pc.index_in(words.dictionary, value_set=known["word"])
+    new = place.is_null()
+    ids = pa.concat_arrays([known["ids"], joiner.join(words.dictionary.filter(new))])
+    place = pc.if_else(new, pc.add(pc.cumulative_sum(new.cast(pa.int32())), len(known["ids"]) - 1), place)
+    of_chunks = _chained(ids, place.take(words.indices), np.cumsum(list(map(len, found)), dtype=np.int64))
+    return _chained(of_chunks, chunks.indices, np.cumsum(pc.list_value_length(split).to_numpy(), dtype=np.int64))
+
+
+def _encoder(joiner: Broadcast, known: Broadcast):
+    """A function of a text column that gives the texts' tokens."""
+
+    @F.arrow_udf("array<int>")
+    def encoded(texts: pa.Array) -> pa.Array:
+        parts = text_parts([pa.record_batch([texts.cast(pa.string())], ["text"])], PART)
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(_encode_texts(part.column(0), joiner.value, known.value) for part in parts)])
+
+    return encoded
 
 
 def split_words(text: Column) -> Column:
@@ -163,29 +234,27 @@ def encode(docs: DataFrame, ranks: Ranks, text_col: str = "text", ids_col: str =
     column already named ``ids_col`` is replaced.  Letters and digits newer than the
     JVM's version of Unicode count as symbols where words are split.
     """
-    fold = WordFold(ranks)
-    known = frequent_words(docs, text_col).select("word", _word_slot(F.col("word")).alias("slot"), fold.encode(F.col("word")).alias("ids"))
-    slots: list[dict[str, list[int]]] = [{} for _ in range(WORD_SLOTS)]
-    for row in known.collect():
-        slots[row["slot"]][row["word"]] = row["ids"]
-    frequent = _literal(slots, "array<map<string,array<int>>>")
-
-    def of(word: Column) -> Column:
-        return F.coalesce(F.try_element_at(F.get(frequent, _word_slot(word)), word), fold.encode(word))
-
-    return docs.withColumn(ids_col, F.flatten(F.transform(split_words(F.col(text_col)), of)))
-
-
-def _word_slot(word: Column) -> Column:
-    return F.pmod(F.hash(word), F.lit(WORD_SLOTS))
+    share = docs.sparkSession.sparkContext.broadcast
+    joiner, columns = share(Joiner(ranks)), {"word": pa.string(), "ids": pa.list_(pa.int32())}
+    nothing = share({name: pa.array([], kind) for name, kind in columns.items()})
+    # A frequent word is a text of its own here.
+    known = frequent_words(docs, text_col).withColumn("ids", _encoder(joiner, nothing)("word")).toArrow()
+    table = share({name: pa.concat_arrays([pa.array([], kind), *known[name].cast(kind).chunks]) for name, kind in columns.items()})
+    return docs.withColumn(ids_col, _encoder(joiner, table)(F.col(text_col)))
 
 
 def decode(ids: Column, ranks: Ranks) -> Column:
-    """The bytes that an array of token ids stands for; an unknown id gives null.
-
-    The tokens' bytes are put together as hexadecimal digits: joining an array is
-    defined for text alone, and takes time in proportion to the result.
-    """
-    tokens = _literal([token.hex() for token in ranks.tokens], "array<string>")
-    pieces = F.transform(ids, lambda i: F.get(tokens, i.cast("int")))
-    return F.when(~F.exists(pieces, lambda p: p.isNull()), F.unhex(F.array_join(pieces, "")))
+    """The bytes that an array of token ids stands for; an unknown id gives null."""
+    tokens = pa.array(ranks.tokens, pa.large_binary())
+
+    @F.arrow_udf("binary")
+    def decoded(ids: pa.Array) -> pa.Array:
+        flat = ids.flatten()
+        valid = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))).fill_null(False)
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy(), dtype=np.int64)])
+        _, starts, data = tokens.take(pc.if_else(valid, flat, 0)).buffers()
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(np.frombuffer(starts, np.int64)[ends]), data])
+        unknown = np.concatenate([[0], np.cumsum(~valid.to_numpy(zero_copy_only=False))])[ends]
+        return pc.if_else(pc.and_(ids.is_valid(), pa.array(np.diff(unknown) == 0)), texts, None).cast(pa.binary())
+
+    return decoded(ids.cast("array<int>"))

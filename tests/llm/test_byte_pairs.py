@@ -38,6 +38,18 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, ranks):
         assert bytes(row.back) == (row.text or "").encode()
 
 
+def test_texts_are_cut_where_the_library_cuts_them(spark, ranks):
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks={t: i for i, t in enumerate(ranks.tokens)}, special_tokens={})
+    texts = ["if x:\n    return  y \n", " a b  c\u3000 d ", "don't stop, it's 12 o'clock", "x" * 257 + " " + "abc" * 90]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.ids for r in byte_pairs.encode(rows, ranks).collect()} == {t: library.encode_ordinary(t) for t in texts}
+
+
+def test_the_vocabulary_stays_out_of_the_plan(spark, ranks, capsys):
+    byte_pairs.encode(spark.createDataFrame([("one two two",)], "text string"), ranks).explain(True)
+    assert len(capsys.readouterr().out) < 10_000
+
+
 def test_words_that_are_not_known_ahead_get_the_same_ids(spark, ranks, monkeypatch):
     rows = spark.createDataFrame([(t,) for t in ["one two two", "two three three three"]], "text string")
     known = byte_pairs.encode(rows, ranks).collect()
