@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from pitwall.llm import phrases
@@ -51,3 +52,15 @@ def test_phrases_are_those_of_a_full_count(spark, longest):
 
 def test_empty_table_has_no_phrases(no_docs):
     assert phrases.mine_phrases(no_docs).count() == 0
+
+
+def test_only_runs_of_frequent_parts_are_counted(spark):
+    docs = spark.createDataFrame([("en", "a b c. " * 4 + "c b a. b a"), ("de", "a b. " * 3)], "lang string, text string")
+    share = spark.sparkContext.broadcast
+    vocabulary = share(phrases.Vocabulary(phrases.frequent_words(docs, 3, "lang", "text").where("gram != ''").select("lang", "gram").toArrow()))
+    pairs = phrases.count_runs(docs, 2, 3, vocabulary, None, "lang", "text")
+    assert sorted(r.a for r in pairs.collect()) == [3, 4, 4]
+    bitmap = phrases.frequent_places(pairs, 2)
+    assert np.unpackbits(bitmap).sum() == 3
+    # Of the four words' runs of three, "c b a" has no frequent pair.
+    assert [r.a for r in phrases.count_runs(docs, 3, 1, vocabulary, share(bitmap), "lang", "text").collect()] == [4]
